@@ -83,6 +83,7 @@ def dead_letters(log: DataFrame) -> DataFrame:
             "error_code",
             F.when(F.col("error_code") == E.MISSING_FIELDS, F.col("missing_fields")).alias("missing_fields"),
             detail.alias("error_detail"),
+            "log_time",
             F.to_date("log_time").alias("ingest_date"),
         )
     )

@@ -78,15 +78,22 @@ def hourly_ingest_kpis(log: DataFrame) -> DataFrame:
         )
     )
     per_hour = rows.groupBy("window_start").agg(
-        F.count(F.lit(1)).cast("double").alias(RECORDS_IN),
-        F.count_if(~F.col("valid")).cast("double").alias(RECORDS_REJECTED),
-        F.avg("delay_ms").alias(DELAY_MEAN),
-        F.percentile("delay_ms", F.lit(0.95)).alias(DELAY_P95),
-    ).withColumn(ERROR_RATE, F.col(f"`{RECORDS_REJECTED}`") * 100.0 / F.col(f"`{RECORDS_IN}`"))
-    kpis = [RECORDS_IN, RECORDS_REJECTED, ERROR_RATE, DELAY_MEAN, DELAY_P95]
-    long = per_hour.select("window_start", *[F.col(f"`{k}`") for k in kpis]).unpivot(
-        ["window_start"], kpis, "kpi", "value"
+        F.count(F.lit(1)).cast("double").alias("records"),
+        F.count_if(~F.col("valid")).cast("double").alias("rejected"),
+        F.avg("delay_ms").alias("delay_mean"),
+        F.percentile("delay_ms", F.lit(0.95)).alias("delay_p95"),
     )
+    kpis = [
+        (RECORDS_IN, F.col("records")),
+        (RECORDS_REJECTED, F.col("rejected")),
+        (ERROR_RATE, F.col("rejected") * 100.0 / F.col("records")),
+        (DELAY_MEAN, F.col("delay_mean")),
+        (DELAY_P95, F.col("delay_p95")),
+    ]
+    long = per_hour.select(
+        "window_start",
+        F.explode(F.array(*[F.struct(F.lit(name).alias("kpi"), value.alias("value")) for name, value in kpis])).alias("k"),
+    ).select("k.kpi", "window_start", "k.value")
     return long.filter(F.col("value").isNotNull()).select("kpi", "window_start", "value")
 
 

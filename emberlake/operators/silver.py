@@ -53,3 +53,63 @@ def silver_from_log(log: DataFrame, spec: SilverSpec = TRANSACTIONS, extra: tupl
     if "customer_ref" in extra:
         classified = classified.withColumn("customer_ref", E.payload_string(F.col("payload"), "customer_id"))
     return distinct_coordinates(silver_rows(classified, spec, extra))
+
+
+BRONZE_COLUMNS = [
+    *COORDINATES, "event_id", "event_type", "occurred_at", "payload", "payload_json", "source",
+    "log_time", "ingested_at", "event_date",
+]
+
+
+def bronze_rows(classified: DataFrame, ingested_at=None) -> DataFrame:
+    """Bronze rows of accepted records, without the payload map: envelope
+    fields, the payload as JSON text, log time, ingest time and event date.
+
+    ``ingested_at`` is a column (default ``current_timestamp()``), so a
+    replayed batch can be stamped with a fixed clock.
+    """
+    stamp = ingested_at if ingested_at is not None else F.current_timestamp()
+    return classified.filter(F.col("outcome") == ACCEPTED).select(
+        *COORDINATES,
+        "event_id",
+        "event_type",
+        "occurred_at",
+        F.to_json(F.col("payload")).alias("payload_json"),
+        "source",
+        "log_time",
+        stamp.alias("ingested_at"),
+        F.to_date("occurred_at").alias("event_date"),
+    )
+
+
+def with_payload_map(bronze: DataFrame) -> DataFrame:
+    """Add the payload as map<string,string> from its JSON text (strings
+    unquoted, other values as JSON text, JSON null as NULL)."""
+    return bronze.withColumn("payload", E.payload_text_map(F.try_parse_json("payload_json"))).select(*BRONZE_COLUMNS)
+
+
+def bronze_from_log(log: DataFrame, ingested_at=None) -> DataFrame:
+    """Bronze rows of a log, one per distinct record.  Copies are removed on
+    the flat columns (a hash aggregate) before the payload map is built."""
+    return with_payload_map(distinct_coordinates(bronze_rows(classify_records(log), ingested_at)))
+
+
+def silver_from_bronze(bronze: DataFrame, spec: SilverSpec = TRANSACTIONS) -> DataFrame:
+    """Silver rows rebuilt from stored bronze rows, with the same typed rules
+    as the direct path (the payload's JSON text keeps its JSON types)."""
+    staged = (
+        bronze.withColumn("outcome", F.lit(ACCEPTED))
+        .withColumn("payload", F.try_parse_json("payload_json"))
+    )
+    staged = staged.withColumn("customer_ref", E.payload_string(F.col("payload"), "customer_id"))
+    return silver_rows(staged, spec, extra=("customer_ref", "log_time")).withColumn(
+        "event_date", F.to_date("occurred_at")
+    )
+
+
+def silver_zone_rows(log: DataFrame, spec: SilverSpec = TRANSACTIONS) -> DataFrame:
+    """Silver rows of a log as stored in the silver zone (with customer_ref,
+    log_time and event_date)."""
+    return silver_from_log(log, spec, extra=("customer_ref", "log_time")).withColumn(
+        "event_date", F.to_date("occurred_at")
+    )

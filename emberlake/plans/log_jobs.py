@@ -143,7 +143,7 @@ def gold_columns(df: DataFrame) -> DataFrame:
 
 
 def dead_letter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dead_letters(read_log(spark, tables_dir)).drop("ingest_date")
+    return R.dead_letters(read_log(spark, tables_dir)).drop("ingest_date", "log_time")
 
 
 def consumer_partition_lag(spark: SparkSession, tables_dir: str, consumed: DataFrame | None = None) -> DataFrame:
