@@ -45,15 +45,17 @@ def fenced(expr: Column) -> Column:
 def decode_value(df: DataFrame, value: str = "value", encoding: str = "bytes") -> DataFrame:
     """Add ``_text`` (the value as UTF-8 text) and ``_json`` (its JSON value).
 
-    ``encoding`` is ``bytes`` for raw record bytes or ``base64`` for base64
-    text of them.  Either column is NULL when that step fails.
+    ``encoding`` is ``bytes`` for raw record bytes, ``base64`` for base64
+    text of them, or ``text`` for values that are already text.  Either
+    column is NULL when that step fails.
     """
     raw = F.col(value)
     if encoding == "base64":
         raw = base64_bytes(raw)
-    elif encoding != "bytes":
+    elif encoding not in ("bytes", "text"):
         raise ValueError(f"unknown encoding: {encoding}")
-    parsed = df.withColumn("_text", E.decode_bytes(raw)).withColumn(
+    text = raw if encoding == "text" else E.decode_bytes(raw)
+    parsed = df.withColumn("_text", text).withColumn(
         "_wrapped", fenced(E.json_wrapped(F.col("_text")))
     )
     return parsed.withColumn("_json", E.json_value(F.col("_wrapped")))
