@@ -350,9 +350,16 @@ def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None, max_rows:
     """
     if not sql or not sql.strip():
         raise ValueError("SQL text is required")
-    tag = f"adhoc-{uuid.uuid4().hex}"
-    spark.addTag(tag)
-    timer = threading.Timer(deadline_seconds, lambda: spark.interruptTag(tag))
+    group = f"adhoc-{uuid.uuid4().hex}"
+    sc = spark.sparkContext
+    sc.setJobGroup(group, "ad-hoc SQL page", interruptOnCancel=True)
+    timed_out = threading.Event()
+
+    def cancel() -> None:
+        timed_out.set()
+        sc.cancelJobGroup(group)
+
+    timer = threading.Timer(deadline_seconds, cancel)
     status, page, columns = "SUCCEEDED", [], []
     timer.start()
     try:
@@ -360,12 +367,12 @@ def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None, max_rows:
         columns = df.columns
         text = df.select([F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in columns])
         page = [list(r) for r in text.limit(max_rows).collect()]
-    except Exception as exc:
-        status = "CANCELLED" if "cancel" in str(exc).lower() else "FAILED"
+    except Exception:
+        status = "CANCELLED" if timed_out.is_set() else "FAILED"
         page = []
     finally:
         timer.cancel()
-        spark.removeTag(tag)
+        sc.setLocalProperty("spark.jobGroup.id", None)
     rows = [(i + 1, cells, columns, status) for i, cells in enumerate(page)] or [(None, None, columns, status)]
     return spark.createDataFrame(rows, PAGE_SCHEMA)
 
