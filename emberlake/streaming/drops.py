@@ -2,7 +2,8 @@
 
 * ``EventDedupeWriter``: drops redelivered copies of an event that arrive
   within a delay of its first copy.  State is a table of first copies,
-  partitioned by date; each batch reads only the partitions within the delay.
+  partitioned by date; each batch reads only the partitions within twice the
+  delay, so state stays bounded by the delay.
 * ``JsonDropWriter``: JSON-lines files dropped in a folder, validated line by
   line into bronze, rejected lines kept with their error code.  The file
   source's checkpoint records the files already loaded.
@@ -101,7 +102,10 @@ class EventDedupeWriter:
             if low is not None:
                 try:
                     stored = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{self.root}/firsts")
-                    horizon = F.lit(low) - F.make_interval(secs=F.lit(self.delay))
+                    # First copies are kept for twice the delay: a copy in
+                    # [delay, 2 x delay) after its first is kept either way,
+                    # and one past 2 x delay finds no state and is kept.
+                    horizon = F.lit(low) - F.make_interval(secs=F.lit(2 * self.delay))
                     prior = stored.filter(
                         (F.col("first_date") >= F.date_format(horizon, "yyyy-MM-dd"))
                         & (F.col("first_time") > horizon)
