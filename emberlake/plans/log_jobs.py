@@ -12,12 +12,12 @@ from emberlake.operators import transactions as T
 from emberlake.operators.gold import GOLD_COLUMNS, daily_currency_totals as gold_totals, filter_previous_day
 from emberlake.operators.silver import SILVER_COLUMNS, silver_from_log
 from emberlake.session import use_utc
-from emberlake.sources.tables import read_table
+from emberlake.sources.tables import read_log_table, read_table
 
 
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "log_records")
+    return read_log_table(spark, tables_dir)
 
 
 def record_routing(spark: SparkSession, tables_dir: str) -> DataFrame:

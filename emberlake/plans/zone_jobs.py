@@ -27,12 +27,12 @@ from emberlake.operators.silver import (
 from emberlake.session import run_folder, use_utc
 from emberlake.sinks import layouts as Z
 from emberlake.sinks.zones import read_zone, replace_dates, write_partitioned
-from emberlake.sources.tables import read_table
+from emberlake.sources.tables import read_log_table, read_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "log_records")
+    return read_log_table(spark, tables_dir)
 
 
 def build_zones(spark: SparkSession, log: DataFrame, root: str, zones=("bronze", "silver", "gold")) -> dict[str, str]:
