@@ -179,9 +179,10 @@ def key_counts(log: DataFrame) -> DataFrame:
 
 
 def _with_total(counts: DataFrame) -> DataFrame:
-    """Attach the grand total of ``records`` as ``total`` (a one-row broadcast)."""
-    total = counts.agg(F.sum("records").alias("total"))
-    return counts.crossJoin(F.broadcast(total))
+    """Attach the grand total of ``records`` as ``total``: one aggregate
+    returns a single number, used as a literal."""
+    total = counts.agg(F.sum("records")).first()[0] or 0
+    return counts.withColumn("total", F.lit(total).cast("long"))
 
 
 def key_skew_report(log: DataFrame, top: int = 10) -> DataFrame:
@@ -266,3 +267,41 @@ def partition_lag(log: DataFrame, consumed: DataFrame) -> DataFrame:
         F.col("log_end_offset") - F.col("first_offset") + 1,
     )
     return joined.select("topic", "partition", "log_end_offset", "consumed_offset", lag.alias("lag"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# reports that need no JSON decoding.
+HOURLY_TOPIC_VOLUME_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", key, value, log_time FROM log_records)
+SELECT topic, date_trunc('hour', timezone('UTC', log_time)) AS hour, count(*) AS records,
+       sum(coalesce(octet_length(value), 0)) AS value_bytes, count(DISTINCT key) AS distinct_keys
+FROM records GROUP BY 1, 2
+"""
+
+BRONZE_RETENTION_TIERS_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", log_time FROM log_records),
+aged AS (
+  SELECT topic, "partition", "offset",
+         CAST(DATE '2025-04-15' - CAST(timezone('UTC', log_time) AS DATE) AS INTEGER) AS age_days
+  FROM records
+)
+SELECT *, CASE WHEN age_days < 90 THEN 'hot' WHEN age_days < 365 THEN 'archive' ELSE 'expired' END AS tier
+FROM aged
+"""
+
+KEY_SKEW_REPORT_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", key FROM log_records),
+counts AS (SELECT decode(key) AS key_text, count(*) AS records FROM records GROUP BY 1),
+total AS (SELECT sum(records) AS n FROM counts)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, key_text ASC NULLS FIRST) AS INTEGER) AS rank,
+       key_text, records, records / n AS share
+FROM counts, total ORDER BY records DESC, key_text ASC NULLS FIRST LIMIT 10
+"""
+
+APPROX_HEAVY_KEYS_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset", key FROM log_records),
+counts AS (SELECT decode(key) AS key_text, count(*) AS records FROM records GROUP BY 1),
+total AS (SELECT count(*) AS n FROM records)
+SELECT key_text, records AS est_records FROM counts, total
+WHERE key_text IS NOT NULL AND records >= 0.01 * n
+"""

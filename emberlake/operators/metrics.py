@@ -179,3 +179,46 @@ def alerts_feed(alerts: DataFrame, limit: int = 20) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "alert_id", "severity", "message", "alert_time", "source",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the metric-store reads and the alert feed return.
+LATEST_METRIC_POINTS_SQL = """
+WITH parsed AS (
+  SELECT split_part(sk, '#', 1) AS kpi, regexp_extract(sk, '[^#]*$') AS worker,
+         timezone('UTC', try_cast(upper(split_part(sk, '#', 2)) AS TIMESTAMPTZ)) AS point_time,
+         sk, value, unit
+  FROM metric_points WHERE pk = 'metrics'
+)
+SELECT kpi, worker, point_time, sk, value, unit FROM (
+  SELECT *, row_number() OVER (PARTITION BY kpi, worker ORDER BY point_time DESC NULLS LAST, sk DESC) AS rn
+  FROM parsed
+) WHERE rn = 1
+"""
+
+METRIC_POINT_NORMALIZE_SQL = """
+SELECT sk, coalesce(sk, 'unknown') AS kpi, coalesce(value, 0.0) AS value,
+       coalesce("timestamp", '2025-04-01T00:00:00Z') AS "timestamp", nullif(unit, '') AS unit
+FROM metric_points WHERE pk = 'metrics'
+"""
+
+METRICS_FEED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sk DESC) AS INTEGER) AS position, sk AS kpi,
+       coalesce(value, 0.0) AS value, coalesce("timestamp", '2025-04-01T00:00:00Z') AS "timestamp",
+       nullif(unit, '') AS unit
+FROM metric_points WHERE pk = 'metrics' ORDER BY sk DESC LIMIT 10
+"""
+
+ALERTS_FEED_SQL = """
+WITH alerts AS (
+  SELECT DISTINCT alert_id, severity, message, "timestamp", source FROM alert_log
+), shaped AS (
+  SELECT alert_id,
+         CASE WHEN lower(trim(severity)) = 'warn' THEN 'warning' ELSE lower(trim(severity)) END AS severity,
+         message, timezone('UTC', try_cast("timestamp" AS TIMESTAMPTZ)) AS alert_time, source
+  FROM alerts
+)
+SELECT CAST(row_number() OVER (ORDER BY alert_time DESC NULLS LAST, alert_id) AS INTEGER) AS position,
+       alert_id, severity, message, alert_time, source
+FROM shaped ORDER BY alert_time DESC NULLS LAST, alert_id LIMIT 20
+"""

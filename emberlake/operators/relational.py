@@ -76,3 +76,37 @@ def merge_increments(mirror: DataFrame | None, changes: DataFrame, key: str = "o
     order = F.struct(F.col(cursor).alias("_c"), F.col("seq").alias("_s"), *[F.col(c) for c in columns if c != key])
     best = incoming.groupBy(key).agg(F.max(order).alias("w"))
     return best.select(key, *[F.col(f"w.{c}").alias(c) for c in columns if c != key]).select(*columns)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the relational reports and polls return; tests compare the jobs with it.
+ORDER_STATUS_TOTALS_SQL = """
+SELECT lower(trim(status)) AS status, currency, count(*) AS orders,
+       CAST(sum(order_total) AS DECIMAL(22,2)) AS total_amount,
+       count(*) FILTER (WHERE order_total IS NULL) AS null_totals
+FROM shop_orders GROUP BY 1, 2
+"""
+
+ORDER_DAILY_REVENUE_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS order_date, currency, count(*) AS orders,
+       CAST(sum(order_total) AS DECIMAL(22,2)) AS revenue
+FROM shop_orders WHERE lower(trim(status)) <> 'cancelled' GROUP BY 1, 2
+"""
+
+ORDER_INCREMENT_SQL = """
+SELECT * FROM shop_orders
+WHERE updated_at > TIMESTAMPTZ '2025-02-15 00:00:00+00'
+  AND updated_at <= (SELECT max(updated_at) FROM shop_orders)
+"""
+
+ORDER_LOOKBACK_INCREMENT_SQL = """
+SELECT * FROM shop_orders
+WHERE updated_at > TIMESTAMPTZ '2025-02-15 00:00:00+00' - INTERVAL 10 MINUTE
+  AND updated_at <= (SELECT max(updated_at) FROM shop_orders)
+"""
+
+CUSTOMER_INCREMENT_SQL = """
+SELECT * FROM crm_customers
+WHERE updated_at > TIMESTAMPTZ '2025-03-01 00:00:00+00'
+  AND updated_at <= (SELECT max(updated_at) FROM crm_customers)
+"""

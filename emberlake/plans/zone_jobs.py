@@ -280,10 +280,13 @@ def publish_curated(messages: DataFrame, path: str, topic: str, jdbc_url: str |
 
 
 def publish_curated_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    messages = gold_messages(_gold(spark, tables_dir))
-    path = run_folder(spark, "publish") + "/topics"
-    publish_curated(messages, path, "gold.daily_currency_totals")
-    publish_curated(messages, path, "gold.daily_currency_totals")
+    """Publish gold as keyed JSON messages twice (the second publish sends the
+    same set); gold is written once and published from the stored table."""
+    root = run_folder(spark, "publish")
+    write_partitioned(_gold(spark, tables_dir), f"{root}/gold", Z.GOLD_PARTITIONS)
+    messages = gold_messages(read_zone(spark, f"{root}/gold", Z.GOLD_SCHEMA))
+    publish_curated(messages, f"{root}/topics", "gold.daily_currency_totals")
+    publish_curated(messages, f"{root}/topics", "gold.daily_currency_totals")
     return messages
 
 
