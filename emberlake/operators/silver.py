@@ -56,14 +56,14 @@ def silver_from_log(log: DataFrame, spec: SilverSpec = TRANSACTIONS, extra: tupl
 
 
 BRONZE_COLUMNS = [
-    *COORDINATES, "event_id", "event_type", "occurred_at", "payload", "payload_json", "source",
+    *COORDINATES, "event_id", "event_type", "occurred_at", "payload", "event_json", "source",
     "log_time", "ingested_at", "event_date",
 ]
 
 
 def bronze_rows(classified: DataFrame, ingested_at=None) -> DataFrame:
     """Bronze rows of accepted records, without the payload map: envelope
-    fields, the payload as JSON text, log time, ingest time and event date.
+    fields, the validated record text, log time, ingest time and event date.
 
     ``ingested_at`` is a column (default ``current_timestamp()``), so a
     replayed batch can be stamped with a fixed clock.
@@ -74,7 +74,7 @@ def bronze_rows(classified: DataFrame, ingested_at=None) -> DataFrame:
         "event_id",
         "event_type",
         "occurred_at",
-        F.to_json(F.col("payload")).alias("payload_json"),
+        F.col("_text").alias("event_json"),
         "source",
         "log_time",
         stamp.alias("ingested_at"),
@@ -83,9 +83,10 @@ def bronze_rows(classified: DataFrame, ingested_at=None) -> DataFrame:
 
 
 def with_payload_map(bronze: DataFrame) -> DataFrame:
-    """Add the payload as map<string,string> from its JSON text (strings
+    """Add the payload as map<string,string> from the record text (strings
     unquoted, other values as JSON text, JSON null as NULL)."""
-    return bronze.withColumn("payload", E.payload_text_map(F.try_parse_json("payload_json"))).select(*BRONZE_COLUMNS)
+    payload = E.field(F.try_parse_json("event_json"), "payload")
+    return bronze.withColumn("payload", E.payload_text_map(payload)).select(*BRONZE_COLUMNS)
 
 
 def bronze_from_log(log: DataFrame, ingested_at=None) -> DataFrame:
@@ -96,10 +97,10 @@ def bronze_from_log(log: DataFrame, ingested_at=None) -> DataFrame:
 
 def silver_from_bronze(bronze: DataFrame, spec: SilverSpec = TRANSACTIONS) -> DataFrame:
     """Silver rows rebuilt from stored bronze rows, with the same typed rules
-    as the direct path (the payload's JSON text keeps its JSON types)."""
+    as the direct path (the stored record text keeps its JSON types)."""
     staged = (
         bronze.withColumn("outcome", F.lit(ACCEPTED))
-        .withColumn("payload", F.try_parse_json("payload_json"))
+        .withColumn("payload", E.field(F.try_parse_json("event_json"), "payload"))
     )
     staged = staged.withColumn("customer_ref", E.payload_string(F.col("payload"), "customer_id"))
     return silver_rows(staged, spec, extra=("customer_ref", "log_time")).withColumn(

@@ -23,7 +23,7 @@ BRONZE_SCHEMA = StructType(
         StructField("event_type", StringType()),
         StructField("occurred_at", TimestampType()),
         StructField("payload", MapType(StringType(), StringType())),
-        StructField("payload_json", StringType()),
+        StructField("event_json", StringType()),
         StructField("source", StringType()),
         StructField("log_time", TimestampType()),
         StructField("ingested_at", TimestampType()),

@@ -173,7 +173,7 @@ class JsonDropWriter:
                 "source",
                 "occurred_at",
                 E.payload_text_map(F.col("payload")).alias("payload"),
-                F.to_json("payload").alias("payload_json"),
+                F.col("_text").alias("event_json"),
                 F.to_date("occurred_at").alias("event_date"),
                 "batch",
             )
