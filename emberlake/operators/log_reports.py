@@ -305,3 +305,9 @@ total AS (SELECT count(*) AS n FROM records)
 SELECT key_text, records AS est_records FROM counts, total
 WHERE key_text IS NOT NULL AND records >= 0.01 * n
 """
+
+
+def tier_of(ingest_date, as_of: str, archive_days: int = 90, expire_days: int = 365):
+    """Retention tier of rows by the age of their ingest date at ``as_of``."""
+    age = F.datediff(F.to_date(F.lit(as_of)), ingest_date)
+    return F.when(age < archive_days, F.lit("hot")).when(age < expire_days, F.lit("archive")).otherwise(F.lit("expired"))

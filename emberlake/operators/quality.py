@@ -66,3 +66,16 @@ def quality_report(silver: DataFrame) -> DataFrame:
         .otherwise(F.col("observed") == 1.0)
     )
     return long.select("rule", F.col("observed").cast("double").alias("observed"), F.coalesce(passed, F.lit(False)).alias("passed"))
+
+
+def failed_rule_alerts(report: DataFrame, source: str = "quality") -> DataFrame:
+    """One warning alert per failed rule of a stored report (with
+    ``run_time``); the id is derived from the rule and the run time."""
+    stamp = F.date_format("run_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return report.filter(~F.col("passed")).select(
+        F.sha2(F.concat_ws("|", F.col("rule"), stamp), 256).alias("alert_id"),
+        F.lit("warning").alias("severity"),
+        F.concat(F.lit("quality rule failed: "), F.col("rule"), F.lit(" observed "), F.col("observed").cast("string")).alias("message"),
+        stamp.alias("timestamp"),
+        F.lit(source).alias("source"),
+    )

@@ -11,7 +11,7 @@ from emberlake.operators import quality as Q
 from emberlake.operators import transactions as T
 from emberlake.operators.gold import GOLD_COLUMNS, daily_currency_totals as gold_totals, filter_previous_day
 from emberlake.operators.silver import SILVER_COLUMNS, silver_from_log
-from emberlake.session import use_utc
+from emberlake.session import run_folder, use_utc
 from emberlake.sources.tables import read_log_table, read_table
 
 
@@ -107,13 +107,30 @@ def top_customers_by_spend(spark: SparkSession, tables_dir: str, currency: str =
 
 
 def quality_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.quality_report(silver_from_log(read_log(spark, tables_dir)))
+    """Run the quality suite over silver; the report is stored with its run
+    time and every failed rule becomes an alert row."""
+    root = run_folder(spark, "quality")
+    report = Q.quality_report(silver_from_log(read_log(spark, tables_dir)))
+    report.withColumn("run_time", F.current_timestamp()).write.parquet(f"{root}/report")
+    stored = spark.read.parquet(f"{root}/report")
+    Q.failed_rule_alerts(stored).write.parquet(f"{root}/alerts")
+    return stored.select("rule", "observed", "passed")
 
 
 def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.quarantine_split(silver_from_log(read_log(spark, tables_dir))).select(
-        "topic", "partition", "offset", "broken_rules", "quarantined"
+    """Split silver: quarantined rows are written apart with their broken
+    rules, clean rows continue to the silver zone."""
+    from emberlake.operators.silver import silver_zone_rows
+
+    root = run_folder(spark, "quarantine")
+    flagged = Q.quarantine_split(silver_zone_rows(read_log(spark, tables_dir)))
+    flagged.write.parquet(f"{root}/split")
+    stored = spark.read.parquet(f"{root}/split")
+    stored.filter("quarantined").drop("quarantined").write.parquet(f"{root}/quarantine")
+    stored.filter(~F.col("quarantined")).drop("quarantined", "broken_rules").write.partitionBy("event_date").parquet(
+        f"{root}/silver"
     )
+    return stored.select("topic", "partition", "offset", "broken_rules", "quarantined")
 
 
 def customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,9 +150,18 @@ def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_retention_tiers(spark: SparkSession, tables_dir: str, as_of: str = "2025-04-15") -> DataFrame:
-    return R.retention_tiers(read_log(spark, tables_dir), as_of).select(
-        "topic", "partition", "offset", "age_days", "tier"
-    )
+    """Tier of every record by ingest age; the bronze zone is then kept in
+    line: archive rows move to the archive zone, affected dates rewritten."""
+    from emberlake.operators.silver import bronze_from_log
+    from emberlake.plans.zone_jobs import apply_retention
+    from emberlake.sinks import layouts as Z
+    from emberlake.sinks.zones import write_partitioned
+
+    log = read_log(spark, tables_dir)
+    root = run_folder(spark, "retention")
+    write_partitioned(bronze_from_log(log), f"{root}/bronze", Z.BRONZE_PARTITIONS)
+    apply_retention(spark, f"{root}/bronze", f"{root}/archive", as_of)
+    return R.retention_tiers(log, as_of).select("topic", "partition", "offset", "age_days", "tier")
 
 
 def gold_columns(df: DataFrame) -> DataFrame:
@@ -143,7 +169,16 @@ def gold_columns(df: DataFrame) -> DataFrame:
 
 
 def dead_letter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dead_letters(read_log(spark, tables_dir)).drop("ingest_date", "log_time")
+    """Rejected records written to a dead-letter table by ingest date, read
+    back.  The write replaces the partitions it carries, so a rerun adds no
+    second copy of a record."""
+    from emberlake.sinks.zones import write_partitioned
+
+    path = run_folder(spark, "dead-letters") + "/dead_letters"
+    write_partitioned(R.dead_letters(read_log(spark, tables_dir)), path, ["ingest_date"])
+    return spark.read.parquet(path).select(
+        "topic", "partition", "offset", "value", "error_code", "missing_fields", "error_detail"
+    )
 
 
 def consumer_partition_lag(spark: SparkSession, tables_dir: str, consumed: DataFrame | None = None) -> DataFrame:

@@ -461,3 +461,36 @@ def lenient_parse(log: DataFrame) -> DataFrame:
 
 def lenient_event_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lenient_parse(_log(spark, tables_dir))
+
+
+def apply_retention(
+    spark: SparkSession,
+    bronze_path: str,
+    archive_path: str,
+    as_of: str,
+    archive_days: int = 90,
+    expire_days: int = 365,
+    delete_expired: bool = False,
+) -> list[str]:
+    """Move bronze rows past ``archive_days`` of ingest age to the archive
+    zone and rewrite the affected bronze dates with the rows that stay.
+
+    Expired rows stay in bronze unless ``delete_expired`` is set.  Only event
+    dates holding rows that move are rewritten; every other date is left as
+    it is.  Returns the rewritten dates.
+    """
+    from emberlake.operators.log_reports import tier_of
+
+    bronze = read_zone(spark, bronze_path, Z.BRONZE_SCHEMA)
+    tiered = bronze.withColumn("tier", tier_of(F.to_date("log_time"), as_of, archive_days, expire_days))
+    leaving = F.col("tier") == "archive"
+    if delete_expired:
+        leaving = leaving | (F.col("tier") == "expired")
+    dates = sorted(r[0].isoformat() for r in tiered.filter(leaving).select("event_date").distinct().collect())
+    if not dates:
+        return []
+    affected = tiered.filter(F.col("event_date").isin(dates)).checkpoint()
+    write_partitioned(affected.filter(F.col("tier") == "archive").drop("tier"), archive_path, Z.BRONZE_PARTITIONS)
+    staying = affected.filter(~leaving).drop("tier")
+    replace_dates(staying.select(*[f.name for f in Z.BRONZE_SCHEMA.fields]), bronze_path, Z.BRONZE_SCHEMA, "event_date", dates)
+    return dates
