@@ -193,3 +193,45 @@ def start_json_drops(stream: DataFrame, root: str, checkpoint: str) -> Streaming
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_text_drop_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every line of the text files dropped under ``folder`` (one level of
+    ``file_path=<original path>`` folders) with its 1-based line number, empty
+    lines included.  Each file is read whole, so a file never spans two
+    micro-batches."""
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.schema("value string, file_path string").load(folder)
+    lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
+
+
+class CsvDropWriter:
+    """``foreachBatch`` function: typed rows of partner CSV files; a file with
+    a malformed row loads nothing and is reported with its first bad line."""
+
+    def __init__(self, root: str, checkpoint: str):
+        self.root = root
+        self.prefix = checkpoint_id(checkpoint)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from emberlake.operators import partner_csv as P
+
+        key = f"{self.prefix}-{batch_id:010d}"
+        parsed = P.parse_partner_lines(batch).persist()
+        try:
+            write_partitioned(P.loaded_rows(parsed).withColumn("batch", F.lit(key)), f"{self.root}/loaded", ["batch"])
+            write_partitioned(P.refused_files(parsed).withColumn("batch", F.lit(key)), f"{self.root}/refused", ["batch"])
+        finally:
+            parsed.unpersist()
+
+
+def start_csv_drops(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    return (
+        stream.writeStream.foreachBatch(CsvDropWriter(root, checkpoint))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
