@@ -269,6 +269,36 @@ def partition_lag(log: DataFrame, consumed: DataFrame) -> DataFrame:
     return joined.select("topic", "partition", "log_end_offset", "consumed_offset", lag.alias("lag"))
 
 
+def dead_letter_triage(log: DataFrame) -> DataFrame:
+    """Dead letters per ingest day, error code and missing-key list, with a
+    count and the least log coordinate as an example to inspect."""
+    dead = dead_letters(log)
+    return dead.groupBy("ingest_date", "error_code", "missing_fields").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min(F.struct(*COORDINATES)).alias("first"),
+    ).select(
+        "ingest_date", "error_code", "missing_fields", "records",
+        F.col("first.topic").alias("example_topic"),
+        F.col("first.partition").alias("example_partition"),
+        F.col("first.offset").alias("example_offset"),
+    )
+
+
+def gold_staleness(silver_with_log_time: DataFrame, build_delay_hours: int = 0) -> DataFrame:
+    """Per event date: silver rows and amount, and the part that arrived after
+    the nightly gold build for that date (the next UTC midnight plus
+    ``build_delay_hours``), which only a reconciliation run picks up."""
+    day = F.to_date("occurred_at")
+    cut = F.date_add(day, 1).cast("timestamp") + F.make_interval(hours=F.lit(build_delay_hours))
+    late = F.col("log_time") >= cut
+    return silver_with_log_time.groupBy(day.alias("report_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.sum("amount").alias("total_amount"),
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0.0)).alias("late_amount"),
+    ).withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
 # reports that need no JSON decoding.
 HOURLY_TOPIC_VOLUME_SQL = """

@@ -187,3 +187,14 @@ def consumer_partition_lag(spark: SparkSession, tables_dir: str, consumed: DataF
     if consumed is None:
         consumed = log.limit(0)
     return R.partition_lag(log, consumed.select("topic", "partition", F.col("offset")))
+
+
+def dead_letter_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters grouped for triage, with an example record each."""
+    return R.dead_letter_triage(read_log(spark, tables_dir))
+
+
+def gold_staleness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which event dates received transactions after their nightly gold build."""
+    silver = silver_from_log(read_log(spark, tables_dir), extra=("log_time",))
+    return R.gold_staleness(silver)
