@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.operators.log_reports import seconds_between
+from emberlake.operators.quantiles import exact_quantile
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records, distinct_coordinates
 
 METRIC_ITEM_COLUMNS = ["pk", "sk", "value", "timestamp", "unit"]
@@ -64,10 +65,9 @@ def hourly_ingest_kpis(log: DataFrame) -> DataFrame:
     """Hourly ingestion KPIs from the record log, as (kpi, window_start, value).
 
     Volume, rejections and error rate per hour of every record; mean and
-    interpolated p95 of ingest delay (ms) over valid records.  The p95 uses
-    ``percentile``, which keeps one hour's delays per group; hours are small
-    groups by construction (one hour of one log), and the count-based KPIs
-    are plain partial aggregates.
+    interpolated p95 of ingest delay (ms) over valid records.  The p95 is
+    exact but never gathers an hour's delays in one buffer (see
+    ``exact_quantile``); the other KPIs are plain partial aggregates.
     """
     rows = distinct_coordinates(
         classify_records(log).select(
@@ -77,12 +77,13 @@ def hourly_ingest_kpis(log: DataFrame) -> DataFrame:
             F.when(F.col("outcome") == ACCEPTED, seconds_between(F.col("log_time"), F.col("occurred_at")) * 1000.0).alias("delay_ms"),
         )
     )
-    per_hour = rows.groupBy("window_start").agg(
+    counts = rows.groupBy("window_start").agg(
         F.count(F.lit(1)).cast("double").alias("records"),
         F.count_if(~F.col("valid")).cast("double").alias("rejected"),
         F.avg("delay_ms").alias("delay_mean"),
-        F.percentile("delay_ms", F.lit(0.95)).alias("delay_p95"),
     )
+    p95 = exact_quantile(rows, ["window_start"], "delay_ms", 0.95, name="delay_p95")
+    per_hour = counts.join(p95, "window_start", "left")
     kpis = [
         (RECORDS_IN, F.col("records")),
         (RECORDS_REJECTED, F.col("rejected")),

@@ -77,6 +77,11 @@ def replace_dates(
     the caller (a nightly date or a backfill range).
     """
     spark = df.sparkSession
+    # Materialize once in the shared checkpoint folder: the dates present and
+    # the write then read the same rows, and the lineage is cut before the
+    # zone's partitions are replaced.
+    if spark.sparkContext.getCheckpointDir():
+        df = df.checkpoint()
     present = {
         str(r[0])
         for r in df.select(date_column).distinct().filter(F.col(date_column).isin(dates)).collect()
