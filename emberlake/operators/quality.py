@@ -47,17 +47,20 @@ def quarantine_split(silver: DataFrame, rules: list[Rule] | None = None) -> Data
 def quality_report(silver: DataFrame) -> DataFrame:
     """One row per suite rule: observed value and pass or fail, from one pass.
 
-    Shares of an empty set are NULL and fail.
+    Shares of an empty set are NULL (``try_divide``) and fail.
     """
     n = F.count(F.lit(1))
     with_currency = F.count("currency")
+    def share(part):
+        return F.try_divide(part, n)
+
     observed = silver.agg(
         n.cast("double").alias("size"),
-        (with_currency / n).alias("completeness_currency"),
-        (F.count_distinct("event_id") / n).alias("uniqueness_event_id"),
-        (F.count_if(F.col("amount") >= 0) / n).alias("range_amount"),
-        (F.count_if(F.col("currency").isin(*ALLOWED_CURRENCIES)) / with_currency).alias("allowed_currency"),
-        (F.count_if(F.col("event_id").rlike(EVENT_ID_PATTERN)) / n).alias("pattern_event_id"),
+        share(with_currency).alias("completeness_currency"),
+        share(F.count_distinct("event_id")).alias("uniqueness_event_id"),
+        share(F.count_if(F.col("amount") >= 0)).alias("range_amount"),
+        F.try_divide(F.count_if(F.col("currency").isin(*ALLOWED_CURRENCIES)), with_currency).alias("allowed_currency"),
+        share(F.count_if(F.col("event_id").rlike(EVENT_ID_PATTERN))).alias("pattern_event_id"),
     )
     long = observed.unpivot([], list(observed.columns), "rule", "observed")
     passed = (
