@@ -127,10 +127,3 @@ def distinct_coordinates(df: DataFrame) -> DataFrame:
     """
     groupable = all(not isinstance(f.dataType, (MapType, VariantType)) for f in df.schema.fields)
     return df.distinct() if groupable else df.dropDuplicates(COORDINATES)
-
-
-def route_log(log: DataFrame, contract: E.EnvelopeContract = E.STRICT) -> DataFrame:
-    """Every distinct record of a topic log with its outcome and error code."""
-    return distinct_coordinates(
-        classify_records(log, contract=contract).select(*COORDINATES, "outcome", "error_code")
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberlake.operators import log_reports as R
 from emberlake.operators import quality as Q
 from emberlake.operators import transactions as T
-from emberlake.operators.gold import GOLD_COLUMNS, daily_currency_totals as gold_totals, filter_previous_day
+from emberlake.operators.gold import daily_currency_totals as gold_totals, filter_previous_day
 from emberlake.operators.silver import SILVER_COLUMNS, silver_from_log
 from emberlake.session import run_folder, use_utc
 from emberlake.sources.tables import read_log_table, read_table
@@ -136,7 +136,10 @@ def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = silver_from_log(read_log(spark, tables_dir), extra=("customer_ref",))
     customers = read_table(spark, tables_dir, "crm_customers")
-    return T.enrich_with_customers(silver, customers).drop("occurred_at")
+    return T.enrich_with_customers(silver, customers).select(
+        "topic", "partition", "offset", "event_id", "amount", "currency", "customer_ref",
+        "full_name", "email", "country_code", "segment",
+    )
 
 
 def country_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,10 +167,6 @@ def bronze_retention_tiers(spark: SparkSession, tables_dir: str, as_of: str = "2
     return R.retention_tiers(log, as_of).select("topic", "partition", "offset", "age_days", "tier")
 
 
-def gold_columns(df: DataFrame) -> DataFrame:
-    return df.select(*GOLD_COLUMNS)
-
-
 def dead_letter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records written to a dead-letter table by ingest date, read
     back.  The write replaces the partitions it carries, so a rerun adds no
