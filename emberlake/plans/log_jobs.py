@@ -197,3 +197,9 @@ def gold_staleness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which event dates received transactions after their nightly gold build."""
     silver = silver_from_log(read_log(spark, tables_dir), extra=("log_time",))
     return R.gold_staleness(silver)
+
+
+def gold_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold as each nightly build saw it against gold over all rows."""
+    silver = silver_from_log(read_log(spark, tables_dir), extra=("log_time",))
+    return T.gold_drift_audit(silver)
