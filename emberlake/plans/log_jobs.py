@@ -184,7 +184,7 @@ def consumer_partition_lag(spark: SparkSession, tables_dir: str, consumed: DataF
     """Lag per topic partition against the records a consumer has read."""
     log = read_log(spark, tables_dir)
     if consumed is None:
-        consumed = log.limit(0)
+        consumed = log.filter(F.lit(False))
     return R.partition_lag(log, consumed.select("topic", "partition", F.col("offset")))
 
 
