@@ -154,44 +154,57 @@ def lenient_instant(text: Column) -> Column:
     return F.try_to_timestamp(F.upper(text))
 
 
-def missing_fields(v: Column) -> Column:
+ENVELOPE_FIELDS = ("event_id", "event_type", "occurred_at", "payload", "source")
+
+
+def envelope_fields(v: Column) -> dict[str, Column]:
+    """The envelope's top-level fields as variants (SQL NULL when absent).
+    Stage them as columns so that each is looked up once per record."""
+    return {name: field(v, name) for name in ENVELOPE_FIELDS}
+
+
+def missing_fields(v: Column | dict[str, Column]) -> Column:
     """Sorted, comma-joined names of absent required keys; NULL when none is absent.
     A key that holds JSON null counts as present."""
-    absent = F.array_compact(
-        F.array(*[F.when(field(v, name).isNull(), F.lit(name)) for name in REQUIRED_FIELDS])
-    )
+    fields = v if isinstance(v, dict) else envelope_fields(v)
+    absent = F.array_compact(F.array(*[F.when(fields[name].isNull(), F.lit(name)) for name in REQUIRED_FIELDS]))
     return F.when(F.size(absent) > 0, F.array_join(absent, ","))
 
 
-def event_id_text(v: Column, contract: EnvelopeContract = STRICT) -> Column:
+def event_id_text(v: Column | dict[str, Column], contract: EnvelopeContract = STRICT) -> Column:
     """The envelope's id as text; a JSON integer id becomes its decimal text
     when the contract accepts numeric ids."""
-    ev = field(v, "event_id")
+    ev = v["event_id"] if isinstance(v, dict) else field(v, "event_id")
     text = as_text(ev)
     if contract.numeric_event_id:
         text = F.coalesce(text, F.when(is_integer(ev), F.try_variant_get(ev, "$", "string")))
     return text
 
 
-def envelope_violations(v: Column, contract: EnvelopeContract = STRICT) -> Column:
+def envelope_violations(
+    v: Column | dict[str, Column], contract: EnvelopeContract = STRICT, instant: Column | None = None
+) -> Column:
     """Sorted names of envelope fields that break their rule (empty when valid).
 
     Meant for objects that hold every required key.  ``event_id`` and
     ``event_type`` must be strings; ``source`` when present a string (JSON null
     breaks it); ``payload`` when present an object; ``occurred_at`` RFC 3339
-    text on a real calendar date.
+    text on a real calendar date.  ``v`` is the envelope or its staged fields;
+    ``instant`` is the already parsed ``occurred_at`` when staged.
     """
-    ev_id = field(v, "event_id")
+    fields = v if isinstance(v, dict) else envelope_fields(v)
+    ev_id = fields["event_id"]
     id_ok = is_string(ev_id)
     if contract.numeric_event_id:
         id_ok = id_ok | is_integer(ev_id)
-    occurred = as_text(field(v, "occurred_at"))
-    instant = utc_instant(occurred) if contract.strict_time else lenient_instant(occurred)
-    source = field(v, "source")
-    payload = field(v, "payload")
+    if instant is None:
+        occurred = as_text(fields["occurred_at"])
+        instant = utc_instant(occurred) if contract.strict_time else lenient_instant(occurred)
+    source = fields["source"]
+    payload = fields["payload"]
     checks = [
         ("event_id", id_ok),
-        ("event_type", is_string(field(v, "event_type"))),
+        ("event_type", is_string(fields["event_type"])),
         ("occurred_at", instant.isNotNull()),
         ("payload", payload.isNull() | is_object(payload)),
         ("source", source.isNull() | is_string(source)),

@@ -77,14 +77,24 @@ def classify_records(
     """
     decoded = decode_value(df, value, encoding)
     v = F.col("_json")
-    staged = decoded.withColumn("kind", F.when(v.isNotNull(), E.json_kind(F.col("_text")))).withColumn(
-        "missing_fields", F.when(F.col("kind") == "object", E.missing_fields(v))
+    # Each envelope field is looked up once, and the time text parsed once;
+    # every later check reads these staged columns.
+    staged = decoded.withColumn("kind", F.when(v.isNotNull(), E.json_kind(F.col("_text"))))
+    for name, col in E.envelope_fields(v).items():
+        staged = staged.withColumn(f"_f_{name}", F.when(F.col("kind") == "object", col))
+    fields = {name: F.col(f"_f_{name}") for name in E.ENVELOPE_FIELDS}
+    occurred_text = E.as_text(fields["occurred_at"])
+    instant = E.utc_instant(F.col("occurred_text")) if contract.strict_time else E.lenient_instant(F.col("occurred_text"))
+    staged = (
+        staged.withColumn("occurred_text", occurred_text)
+        .withColumn("_instant", instant)
+        .withColumn("missing_fields", F.when(F.col("kind") == "object", E.missing_fields(fields)))
     )
     staged = staged.withColumn(
         "violations",
         F.when(
             (F.col("kind") == "object") & F.col("missing_fields").isNull(),
-            E.envelope_violations(v, contract),
+            E.envelope_violations(fields, contract, F.col("_instant")),
         ),
     )
     outcome = (
@@ -101,18 +111,16 @@ def classify_records(
         .when(F.size("violations") > 0, F.lit(E.SCHEMA_ERROR))
     )
     accepted = F.col("outcome") == ACCEPTED
-    occurred_text = E.as_text(E.field(v, "occurred_at"))
-    instant = E.utc_instant(occurred_text) if contract.strict_time else E.lenient_instant(occurred_text)
     return (
         staged.withColumn("decoded", v.isNotNull())
         .withColumn("outcome", fenced(outcome))
         .withColumn("error_code", error_code)
-        .withColumn("event_id", F.when(accepted, E.event_id_text(v, contract)))
-        .withColumn("event_type", F.when(accepted, E.as_text(E.field(v, "event_type"))))
-        .withColumn("occurred_text", F.when(accepted, occurred_text))
-        .withColumn("occurred_at", F.when(accepted, instant))
-        .withColumn("source", F.when(accepted, E.as_text(E.field(v, "source"))))
-        .withColumn("payload", F.when(accepted, E.field(v, "payload")))
+        .withColumn("event_id", F.when(accepted, E.event_id_text(fields, contract)))
+        .withColumn("event_type", F.when(accepted, E.as_text(fields["event_type"])))
+        .withColumn("occurred_text", F.when(accepted, F.col("occurred_text")))
+        .withColumn("occurred_at", F.when(accepted, F.col("_instant")))
+        .withColumn("source", F.when(accepted, E.as_text(fields["source"])))
+        .withColumn("payload", F.when(accepted, fields["payload"]))
     )
 
 
