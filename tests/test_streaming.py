@@ -116,13 +116,6 @@ def test_json_drops_match_model(spark):
             outcome, _, obj = model.route(val, err)
             if outcome == "accepted":
                 want[(path, num)] = (obj["event_id"], obj.get("source"))
-    import importlib.util
-    import os
-
-    spec = importlib.util.spec_from_file_location(
-        "standins", os.path.join(os.path.dirname(os.path.dirname(__file__)), "_checks", "emberlake", "standins.py")
-    )
-    assert spec is not None
     lines = spark.read.parquet(f"{data_dir('odd')}/json_drops.parquet").dropDuplicates(["file_path", "line_number"])
     staged = lines.groupBy("file_path").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_number", "line"))), lambda x: x["line"]), "\n").alias("value")
