@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators.log_reports import seconds_between
 from emberlake.operators.quantiles import exact_quantile
+from emberlake.operators.series import trailing_stats
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records, distinct_coordinates
 
 METRIC_ITEM_COLUMNS = ["pk", "sk", "value", "timestamp", "unit"]
@@ -125,24 +126,26 @@ def upsert_items(store: DataFrame | None, items: DataFrame) -> DataFrame:
     return store.join(items.select("pk", "sk"), ["pk", "sk"], "left_anti").unionByName(items)
 
 
-def anomaly_flags(items: DataFrame, lookback: int = 24, z: float = 3.0, pk: str = "metrics") -> DataFrame:
+def anomaly_flags(items: DataFrame, lookback: int = 24, z: float = 3.0, pk: str = "metrics", chunk_rows: int = 100_000) -> DataFrame:
     """Trailing mean and sample stddev over the up-to-``lookback`` preceding
     points of each (kpi, worker) series; a point is an anomaly when the
     stddev is positive and it deviates by more than ``z`` of them.
 
-    A bounded row frame keeps each window evaluation to ``lookback`` rows.
+    The trailing window runs over bounded chunks of each series (see
+    ``trailing_stats``), so a series of any size is spread over many tasks.
     """
     parsed = parse_sort_key(items.filter((F.col("pk") == pk) & F.col("value").isNotNull() & ~F.isnan("value")))
-    w = Window.partitionBy("kpi", "worker").orderBy("point_time", "sk").rowsBetween(-lookback, -1)
-    flagged = parsed.select(
-        "sk", "kpi", "worker", "point_time", "value",
-        F.avg("value").over(w).alias("trailing_mean"),
-        F.stddev_samp("value").over(w).alias("trailing_stddev"),
+    flagged = trailing_stats(
+        parsed.select("sk", "kpi", "worker", "point_time", "value"),
+        ["kpi", "worker"], ["point_time", "sk"], "value", lookback, chunk_rows,
     )
     anomaly = (F.col("trailing_stddev") > 0) & (
         F.abs(F.col("value") - F.col("trailing_mean")) > F.col("trailing_stddev") * z
     )
-    return flagged.withColumn("is_anomaly", F.coalesce(anomaly, F.lit(False)))
+    return flagged.select(
+        "sk", "kpi", "worker", "point_time", "value", "trailing_mean", "trailing_stddev",
+        F.coalesce(anomaly, F.lit(False)).alias("is_anomaly"),
+    )
 
 
 def sla_alerts(items: DataFrame, thresholds: DataFrame, pk: str = "metrics") -> DataFrame:

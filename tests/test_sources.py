@@ -10,6 +10,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 import expected
 import model
@@ -286,3 +287,25 @@ def test_alerts_feed(spark):
     parsed.sort(key=lambda p: (p[0] is None, -(p[0].timestamp()) if p[0] else 0, p[1]))
     got = [(r.position, r.alert_id, r.severity, r.alert_time) for r in source_jobs.alerts_feed(spark, data_dir(FOLDER)).orderBy("position").collect()]
     assert got == [(i + 1, a, s, t) for i, (t, a, s) in enumerate(parsed[:20])]
+
+
+def test_trailing_stats_across_chunks(spark):
+    import random
+
+    from emberlake.operators.series import trailing_stats
+
+    rng = random.Random(3)
+    # Made-up series: a long one cut into many small chunks, a short one, and NULL times first.
+    rows = [("a", i, float(rng.randint(0, 100))) for i in range(500)]
+    rows += [("b", i, float(i)) for i in range(5)] + [("c", None, 1.0), ("c", None, 2.0), ("c", 1, 5.0)]
+    df = spark.createDataFrame(rows, "s string, t long, v double").withColumn("k", F.concat_ws("-", "s", F.coalesce(F.col("t").cast("string"), F.lit("n")), F.col("v").cast("string")))
+    got = {(r.s, r.k): (r.trailing_mean, r.trailing_stddev) for r in trailing_stats(df, ["s"], ["t", "k"], "v", 24, chunk_rows=37).collect()}
+    for s in ("a", "b", "c"):
+        pts = sorted(((t, f"{s}-{'n' if t is None else t}-{v}", v) for x, t, v in rows if x == s), key=lambda p: (p[0] is not None, p[0] or 0, p[1]))
+        for i, (_, k, _) in enumerate(pts):
+            prev = [p[2] for p in pts[max(0, i - 24):i]]
+            mean = sum(prev) / len(prev) if prev else None
+            sd = math.sqrt(sum((x - mean) ** 2 for x in prev) / (len(prev) - 1)) if len(prev) > 1 else None
+            gm, gs = got[(s, k)]
+            assert (gm is None) == (mean is None) and (gm is None or math.isclose(gm, mean, abs_tol=1e-9))
+            assert (gs is None) == (sd is None) and (gs is None or math.isclose(gs, sd, abs_tol=1e-9))
