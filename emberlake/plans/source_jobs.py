@@ -10,7 +10,7 @@ from emberlake.operators import metrics as M
 from emberlake.operators import partner_csv as P
 from emberlake.operators import relational as RL
 from emberlake.session import run_folder, use_utc
-from emberlake.sinks.zones import write_partitioned
+from emberlake.sinks.zones import read_parquet_if_exists, write_partitioned
 from emberlake.sources.jdbc import CursorStore, poll_and_publish
 from emberlake.sources.tables import read_table
 
@@ -150,11 +150,8 @@ def append_new_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> None
     """Append alerts whose (alert_id, sk) is not stored yet, so a rerun adds
     no duplicates.  The existing ids are read first and the new rows are
     materialized before the append."""
-    try:
-        existing = spark.read.parquet(path).select("alert_id", "sk")
-    except Exception:
-        existing = None
-    new = alerts if existing is None else alerts.join(existing, ["alert_id", "sk"], "left_anti")
+    stored = read_parquet_if_exists(spark, path)
+    new = alerts if stored is None else alerts.join(stored.select("alert_id", "sk"), ["alert_id", "sk"], "left_anti")
     new = new.checkpoint() if spark.sparkContext.getCheckpointDir() else new
     new.select(*ALERT_COLUMNS).write.mode("append").parquet(path)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 import threading
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -201,7 +202,9 @@ def register_zones(spark: SparkSession, zones: dict[str, tuple[str, str]], root:
         )
         try:
             spark.catalog.recoverPartitions(f"{database}.{table}")
-        except Exception:
+        except AnalysisException:
+            # Without a Hive metastore, file-source tables list their
+            # partition folders at read time; refreshing is enough.
             spark.catalog.refreshTable(f"{database}.{table}")
         counts.append((database, table))
     rows = [

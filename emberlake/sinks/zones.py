@@ -88,3 +88,17 @@ def replace_dates(
     }
     write_partitioned(df.filter(F.col(date_column).isin(dates)), path, [date_column])
     clear_partitions(spark, path, schema, date_column, [d for d in dates if d not in present])
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Read a Parquet table, or None when nothing has been written there yet.
+    Any other failure is raised."""
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -66,10 +66,9 @@ class CursorStore:
         self.path = path
 
     def _rows(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(CURSOR_SCHEMA).parquet(self.path)
-        except Exception:
-            return None
+        from emberlake.sinks.zones import read_parquet_if_exists
+
+        return read_parquet_if_exists(self.spark, self.path, CURSOR_SCHEMA)
 
     def load(self, source: str):
         rows = self._rows()

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from emberlake.functions import envelope as E
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records
-from emberlake.sinks.zones import write_partitioned
+from emberlake.sinks.zones import read_parquet_if_exists, write_partitioned
 from emberlake.streaming.log_stream import checkpoint_id
 
 FIRSTS_SCHEMA = StructType(
@@ -99,21 +99,17 @@ class EventDedupeWriter:
         try:
             low = rows.agg(F.min("log_time")).first()[0]
             prior = None
-            if low is not None:
-                try:
-                    stored = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{self.root}/firsts")
-                    # First copies are kept for twice the delay: a copy in
-                    # [delay, 2 x delay) after its first is kept either way,
-                    # and one past 2 x delay finds no state and is kept.
-                    horizon = F.lit(low) - F.make_interval(secs=F.lit(2 * self.delay))
-                    prior = stored.filter(
-                        (F.col("first_date") >= F.date_format(horizon, "yyyy-MM-dd"))
-                        & (F.col("first_time") > horizon)
-                        & (F.col("batch") != key)
-                    )
-                except Exception as exc:
-                    if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                        raise
+            stored = read_parquet_if_exists(spark, f"{self.root}/firsts", FIRSTS_SCHEMA)
+            if low is not None and stored is not None:
+                # First copies are kept for twice the delay: a copy in
+                # [delay, 2 x delay) after its first is kept either way, and
+                # one past 2 x delay finds no state and is kept.
+                horizon = F.lit(low) - F.make_interval(secs=F.lit(2 * self.delay))
+                prior = stored.filter(
+                    (F.col("first_date") >= F.date_format(horizon, "yyyy-MM-dd"))
+                    & (F.col("first_time") > horizon)
+                    & (F.col("batch") != key)
+                )
             kept, new_firsts = dedupe_batch(rows, prior, self.delay)
             new_firsts = new_firsts.withColumn("first_date", F.date_format("first_time", "yyyy-MM-dd"))
             write_partitioned(new_firsts.withColumn("batch", F.lit(key)), f"{self.root}/firsts", ["first_date", "batch"])
