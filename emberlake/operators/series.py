@@ -71,3 +71,28 @@ def trailing_stats(
         F.stddev_samp(value).over(w).alias("trailing_stddev"),
     )
     return stats.filter(~F.col("_halo")).drop("_row", "_first", "_pos", "_chunk", "_halo")
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and statistics),
+    the same figure it compares with the broadcast threshold."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def trailing_stats_auto(
+    df: DataFrame,
+    series: list[str],
+    order: list[str],
+    value: str,
+    lookback: int,
+    small_bytes: int = 64 * 1024 * 1024,
+    chunk_rows: int = 100_000,
+) -> DataFrame:
+    """``trailing_stats`` for inputs estimated above ``small_bytes``; below it
+    one plain window per series is cheaper and no series can be large."""
+    if estimated_bytes(df) > small_bytes:
+        return trailing_stats(df, series, order, value, lookback, chunk_rows)
+    w = Window.partitionBy(*series).orderBy(*order).rowsBetween(-lookback, -1)
+    return df.select(
+        "*", F.avg(value).over(w).alias("trailing_mean"), F.stddev_samp(value).over(w).alias("trailing_stddev")
+    )

@@ -249,6 +249,11 @@ def test_anomaly_flags(spark):
             want[sk] = bool(sd and sd > 0 and abs(v - mean) > 3 * sd)
     got = {r.sk: r.is_anomaly for r in source_jobs.kpi_anomaly_flags(spark, data_dir(FOLDER)).collect()}
     assert got == want
+    from emberlake.operators.metrics import anomaly_flags
+
+    items = spark.read.parquet(f"{data_dir(FOLDER)}/metric_points.parquet")
+    chunked = {r.sk: r.is_anomaly for r in anomaly_flags(items, chunk_rows=40).collect()}
+    assert chunked == want
 
 
 def test_sla_alerts(spark):
