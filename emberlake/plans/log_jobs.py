@@ -31,8 +31,14 @@ def silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_currency_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold for every day in one pass: per event date and currency."""
-    return gold_totals(silver_from_log(read_log(spark, tables_dir)))
+    """Gold for every day in one pass: per event date and currency, written
+    partitioned by report_date and read back."""
+    from emberlake.sinks import layouts as Z
+    from emberlake.sinks.zones import read_zone, write_partitioned
+
+    path = run_folder(spark, "gold") + "/gold"
+    write_partitioned(gold_totals(silver_from_log(read_log(spark, tables_dir))), path, Z.GOLD_PARTITIONS)
+    return read_zone(spark, path, Z.GOLD_SCHEMA).select("report_date", "currency", "total_amount", "unique_transactions")
 
 
 def required_field_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from emberlake.operators import metrics as M
 from emberlake.operators import partner_csv as P
@@ -67,18 +68,46 @@ def jdbc_order_lookback_increment(
     )
 
 
-def upsert_mirror(spark: SparkSession, root: str, changes: DataFrame, key: str = "order_id") -> DataFrame:
-    """Apply a batch of ordered increments (``seq`` column) to the mirror under
-    ``root`` and save a new mirror version; the version number is the cursor
-    of applied increments, saved after the mirror is written."""
-    store = CursorStore(spark, f"{root}/cursors")
-    _, version = store.load("mirror")
-    current = spark.read.parquet(f"{root}/v{version}") if version else None
-    merged = RL.merge_increments(current, changes, key)
-    merged.write.mode("errorifexists").parquet(f"{root}/v{version + 1}")
-    last_cursor = changes.agg(F.max("updated_at")).first()[0]
-    store.save("mirror", version + 1, last_cursor)
-    return spark.read.parquet(f"{root}/v{version + 1}")
+MIRROR_STATE = StructType(
+    [StructField("version", LongType()), StructField("last_seq", LongType()), StructField("saved_at", TimestampType())]
+)
+
+
+def _mirror_state(spark: SparkSession, root: str) -> tuple[int, int]:
+    rows = read_parquet_if_exists(spark, f"{root}/state", MIRROR_STATE)
+    if rows is None:
+        return 0, -1
+    last = rows.orderBy(F.col("version").desc()).limit(1).collect()
+    return (last[0]["version"], last[0]["last_seq"]) if last else (0, -1)
+
+
+def upsert_mirror(spark: SparkSession, root: str, changes: DataFrame, key: str = "order_id", group_size: int = 30) -> DataFrame:
+    """Apply ordered increments (``seq`` column) to the mirror under ``root``.
+
+    Increments not applied yet (``seq`` above the saved one) are merged in
+    order, ``group_size`` consecutive increments at a time; after each group a
+    new mirror version is written and then the version and last applied
+    ``seq`` are saved, so a restart resumes after the last applied increment.
+    The list of pending ``seq`` values is bounded by the poll schedule.
+    """
+    import datetime as dt
+
+    version, last_seq = _mirror_state(spark, root)
+    pending = changes.filter(F.col("seq") > last_seq)
+    if spark.sparkContext.getCheckpointDir():
+        pending = pending.checkpoint()
+    seqs = sorted(r[0] for r in pending.select("seq").distinct().collect())
+    for start in range(0, len(seqs), group_size):
+        chunk = seqs[start:start + group_size]
+        group = pending.filter(F.col("seq").between(chunk[0], chunk[-1]))
+        current = spark.read.parquet(f"{root}/v{version}") if version else None
+        RL.merge_increments(current, group, key).write.mode("errorifexists").parquet(f"{root}/v{version + 1}")
+        version += 1
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        spark.createDataFrame([(version, chunk[-1], now)], MIRROR_STATE).coalesce(1).write.mode("append").parquet(
+            f"{root}/state"
+        )
+    return spark.read.parquet(f"{root}/v{version}") if version else changes.drop("seq").filter(F.lit(False))
 
 
 # Partner CSV drops --------------------------------------------------------

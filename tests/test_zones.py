@@ -186,3 +186,30 @@ def test_mirror_upsert_replay_changes_nothing(spark):
     again = merge_increments(first, changes)
     assert rows(first, "order_id", "status") == [(1, "paid"), (2, "placed")]
     assert rows(again, "order_id", "status") == rows(first, "order_id", "status")
+
+
+def test_mirror_resumes_after_last_applied_increment(spark):
+    from emberlake.plans.source_jobs import upsert_mirror
+
+    # Made-up increments: order 1 changes three times, order 2 once, order 3 has no cursor.
+    rows = [
+        (1, "placed", dt.datetime(2025, 1, 1), 0),
+        (2, "placed", dt.datetime(2025, 1, 1), 0),
+        (1, "paid", dt.datetime(2025, 1, 2), 1),
+        (3, "placed", None, 1),
+        (1, "shipped", dt.datetime(2025, 1, 3), 2),
+        (1, "shipped", dt.datetime(2025, 1, 3), 3),
+    ]
+    feed = spark.createDataFrame(rows, "order_id long, status string, updated_at timestamp, seq long")
+    root = run_folder(spark, "test-mirror")
+    upsert_mirror(spark, root, feed.filter("seq < 2"), group_size=1)
+    resumed = upsert_mirror(spark, root, feed, group_size=1)
+    assert rows_of(resumed) == [(1, "shipped"), (2, "placed")]
+    versions = spark.read.parquet(f"{root}/state").count()
+    assert versions == 4
+    replay = upsert_mirror(spark, root, feed.withColumn("seq", F.col("seq") + 4), group_size=2)
+    assert rows_of(replay) == rows_of(resumed)
+
+
+def rows_of(df):
+    return sorted((r.order_id, r.status) for r in df.collect())
