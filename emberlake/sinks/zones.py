@@ -102,3 +102,34 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema: StructType |
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def compact_zone(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    date_column: str,
+    out_path: str,
+) -> DataFrame:
+    """Rewrite a zone written in many small per-batch files into one set of
+    date partitions sized by adaptive execution (a rebalance on the date),
+    without changing its rows.  Returns, per date, the rows and the number of
+    files before and after.  The source zone is left in place."""
+    def files_per_date(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(date_column).agg(
+            F.count(F.lit(1)).alias(f"rows_{name}"), F.count_distinct(F.col("_metadata.file_path")).alias(f"files_{name}")
+        )
+
+    source = read_zone(spark, path, schema)
+    data_columns = [f.name for f in schema.fields if f.name != "batch"]
+    write_partitioned(source.select(*data_columns), out_path, [date_column])
+    out_schema = StructType([f for f in schema.fields if f.name != "batch"])
+    before = files_per_date(source, "before")
+    after = files_per_date(read_zone(spark, out_path, out_schema), "after")
+    return before.join(after, date_column, "full").select(
+        date_column,
+        F.coalesce("rows_after", F.lit(0)).alias("rows"),
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        F.coalesce("files_before", F.lit(0)).alias("files_before"),
+        F.coalesce("files_after", F.lit(0)).alias("files_after"),
+    )

@@ -124,3 +124,21 @@ def test_json_drops_match_model(spark):
     staged.write.partitionBy("file_path").text(f"{root}/incoming")
     got = {(r.file_path, r.line_number): (r.event_id, r.source) for r in stream_jobs.ingest_json_drops(spark, f"{root}/incoming", root).collect()}
     assert got == want
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark):
+    from emberlake.sinks.zones import compact_zone
+
+    log_dir, _ = split_log(spark, FOLDER, 3)
+    root = run_folder(spark, "test-compact")
+    for _ in range(1):
+        stream = S.read_record_stream(spark, log_dir, stream_jobs.TOPICS, max_files_per_trigger=1)
+        S.start_log_zones(stream, f"{root}/zones", f"{root}/checkpoint", gold=False, kpis=False).awaitTermination()
+    report = compact_zone(spark, f"{root}/zones/bronze", S.STREAM_BRONZE_SCHEMA, "event_date", f"{root}/compacted").collect()
+    assert all(r.rows == r.rows_before for r in report)
+    assert all(r.files_after <= r.files_before for r in report)
+    assert sum(r.files_after for r in report) < sum(r.files_before for r in report)
+    cols = ["topic", "partition", "offset", "event_id"]
+    before = read_zone(spark, f"{root}/zones/bronze", S.STREAM_BRONZE_SCHEMA).select(*cols)
+    after = spark.read.parquet(f"{root}/compacted").select(*cols)
+    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
