@@ -69,11 +69,11 @@ def classify_records(
 ) -> DataFrame:
     """Add the routing outcome and the envelope fields of every record.
 
-    Added columns: ``decoded``, ``kind`` (JSON type of the value),
-    ``missing_fields``, ``violations``, ``outcome``, ``error_code``,
-    ``event_id``, ``event_type``, ``occurred_at`` (UTC instant),
-    ``occurred_text``, ``source`` and ``payload`` (variant).  The envelope
-    fields are filled for accepted records only.
+    Added columns: ``_text`` (the decoded text), ``decoded``, ``kind`` (JSON
+    type of the value), ``missing_fields``, ``violations``, ``outcome``,
+    ``error_code``, ``event_id``, ``event_type``, ``occurred_at`` (UTC
+    instant), ``occurred_text``, ``source`` and ``payload`` (variant).  The
+    envelope fields are filled for accepted records only.
     """
     decoded = decode_value(df, value, encoding)
     v = F.col("_json")
@@ -121,6 +121,9 @@ def classify_records(
         .withColumn("occurred_at", F.when(accepted, F.col("_instant")))
         .withColumn("source", F.when(accepted, E.as_text(fields["source"])))
         .withColumn("payload", F.when(accepted, fields["payload"]))
+        # Internal staging columns are not part of the result; dropping them
+        # keeps cached or shuffled classified rows narrow.
+        .drop("_wrapped", "_json", "_instant", *[f"_f_{name}" for name in E.ENVELOPE_FIELDS])
     )
 
 
