@@ -15,7 +15,9 @@ item's own length:
    shingles, each weighted by how often it occurs, must reach the threshold.
 
 Words are runs of letters and digits in lower case.  Everything here is built-in
-column expressions.
+column expressions.  Arrays are exploded by the outer variants: for the others
+Catalyst adds a filter on the array's size and would compute the array anew for
+it, once per element.
 
 Defined cases: null and short texts contain nothing.  Items of fewer than five
 words identify nothing and never match; rows without an item text neither.
@@ -70,7 +72,7 @@ def _with_fingerprint(rows: DataFrame, words: str) -> DataFrame:
 
 def _digits() -> Column:
     """(place, digit) of a fingerprint, the keys of the Hamming index."""
-    return F.explode(F.transform(F.sequence(F.lit(1), F.lit(DIGITS)), lambda i: F.concat(F.hex(i), F.substring("fingerprint", i, F.lit(1)))))
+    return F.explode_outer(F.transform(F.sequence(F.lit(1), F.lit(DIGITS)), lambda i: F.concat(F.hex(i), F.substring("fingerprint", i, F.lit(1)))))
 
 
 def benchmark_items(items: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     similar window per document and benchmark item, at ``similarity`` or more;
     ``start`` counts words, and text_key is the hash of the document's text."""
     known = benchmark_items(items)
-    seeds = known.select("n_words", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
+    seeds = known.select("n_words", F.posexplode_outer("shingles").alias("item_at", "shingle")).distinct()
     if seeds.count() <= MOST_BROADCAST:
         seeds = F.broadcast(seeds)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
@@ -92,7 +94,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     shingled = (
         keyed.select("text_key", _words("text").alias("words"))
         .select("text_key", F.size("words").alias("n_doc"), _shingles("words").alias("shingles"))
-        .select("text_key", "n_doc", F.posexplode("shingles").alias("doc_at", "shingle"))
+        .select("text_key", "n_doc", F.posexplode_outer("shingles").alias("doc_at", "shingle"))
     )
     latest = F.greatest(F.col("n_doc") - F.col("n_words"), F.lit(0))
     proposed = (
@@ -107,7 +109,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
         .select(
             "doc_id",
             "text_key",
-            F.explode(F.expr("transform(windows, w -> struct(w.start, w.n_words, slice(words, w.start + 1, w.n_words) AS words))")).alias("w"),
+            F.explode_outer(F.expr("transform(windows, w -> struct(w.start, w.n_words, slice(words, w.start + 1, w.n_words) AS words))")).alias("w"),
         )
         .select("doc_id", "text_key", "w.start", "w.n_words", "w.words")
     )

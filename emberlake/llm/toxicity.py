@@ -193,22 +193,17 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
     return Machine(table, *_logistic(worst[held], label[held]))
 
 
-def _scores(machine: Machine, most_cached: int = 300_000):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}  # margins of words met by this task
-        for batch in slices(batches, "text"):
-            texts = [words_of(t) for t in batch.column("text").to_pylist()]
-            new = list(set().union(*texts).difference(known))
-            if len(known) + len(new) > most_cached:
-                known.clear()
-                new = list(set().union(*texts))
-            known.update(zip(new, Triples(new).dot(machine.table).tolist()))
-            worst = np.array([max(map(known.__getitem__, words), default=0.0) for words in texts])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(machine.probability(worst))], ["doc_id", "score"]
-            )
-
-    return run
+def _scored(machine: Machine, batches: Iterable[pa.RecordBatch], most_cached: int = 300_000):
+    """Slices of the batches, each with the scores of its rows."""
+    known: dict[str, float] = {}  # margins of words met by this task
+    for batch in slices(batches, "text"):
+        texts = [words_of(t) for t in batch.column("text").to_pylist()]
+        new = list(set().union(*texts).difference(known))
+        if len(known) + len(new) > most_cached:
+            known.clear()
+            new = list(set().union(*texts))
+        known.update(zip(new, Triples(new).dot(machine.table).tolist()))
+        yield batch, machine.probability(np.array([max(map(known.__getitem__, w), default=0.0) for w in texts]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2000, most_bytes: int = 20_000) -> Machine:
@@ -228,4 +223,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2000, mo
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
     """(doc_id, score) of every row of ``docs``; the text alone decides."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scores(machine), "doc_id long, score double")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in _scored(machine, batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, machine: Machine, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in _scored(machine, batches):
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
