@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm.decontamination import find_leaks
+from emberlake.llm.lm_scoring import score_fluency, train_language_model
 from emberlake.llm.packing import pack_documents
 from emberlake.llm.quality_ledger import fails, quality_ledger
 from emberlake.llm.sharding import assign_shards
@@ -89,3 +90,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the most similar window."""
     docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return find_leaks(docs, items).drop("text_key")
+
+
+def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-log-likelihood of each document under a model of all of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_fluency(docs, *train_language_model(docs))
