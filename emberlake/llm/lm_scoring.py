@@ -34,7 +34,7 @@ ENDINGS = 64  #: classes shared by words outside the vocabulary
 SIDE = 2  #: words seen on each side
 PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
 EDGE = CLASSES  #: stands before the first and after the last word
-BATCH = 4096
+BATCH = 2048  #: words at once; their scores fit a processor's cache
 
 
 @dataclass
@@ -83,9 +83,10 @@ class Network:
         back = (p @ self.out.T) * (1 - h * h)
         seen = np.zeros_like(self.seen)
         for i in range(len(PLACES)):
-            order = np.argsort(context[i], kind="stable")
-            classes, first = np.unique(context[i][order], return_index=True)
-            seen[i][classes] = np.add.reduceat(back[order], first)
+            order = np.argsort(context[i].astype(np.int16), kind="stable")  # a radix sort
+            sizes = np.bincount(context[i], minlength=CLASSES + 1)
+            met = np.flatnonzero(sizes)
+            seen[i][met] = np.add.reduceat(back[order], (np.cumsum(sizes) - sizes)[met])
         for name, gradient in (("seen", seen), ("out", h.T @ p), ("bias", p.sum(0))):
             total = getattr(squares, name)
             total += gradient * gradient

@@ -75,18 +75,33 @@ class Triples:
             key = (code[whole] * np.uint32(0x9E3779B1)) ^ (code[whole + a] * np.uint32(0x85EBCA77) + np.uint32(0x165667B1))
             key = (key ^ (key >> np.uint32(15))) * np.uint32(0x2C1B3C6D) + code[whole + b] * np.uint32(0xC2B2AE3D)
             key ^= key >> np.uint32(14)
-            cell.append((key % np.uint32(TABLE)).astype(np.int32))
+            cell.append((key % np.uint32(TABLE)).astype(np.uint16))
             word.append(owner[whole])
             weight.append(np.full(len(whole), DECAY ** (b - 2), np.float32))
-        self.word = np.concatenate(word) if word else np.empty(0, np.int32)
-        self.cell = np.concatenate(cell) if cell else np.empty(0, np.int32)
-        self.weight = np.concatenate(weight) if weight else np.empty(0, np.float32)
-        size = np.sqrt(np.bincount(self.word, self.weight**2, self.n))
-        self.weight = self.weight / np.maximum(size, 1e-9)[self.word].astype(np.float32)
+        self.word = np.concatenate(word or [np.empty(0, np.int32)])
+        del word
+        self.cell = np.concatenate(cell or [np.empty(0, np.uint16)])
+        del cell
+        self.weight = np.concatenate(weight or [np.empty(0, np.float32)])
+        del weight
+        size = np.sqrt(self._by_word(lambda part: self.weight[part] ** 2)).astype(np.float32)
+        for part in self._parts():
+            self.weight[part] /= np.maximum(size[self.word[part]], 1e-9)
+
+    def _parts(self) -> list[slice]:
+        """Stretches of the triples, so that work arrays stay small."""
+        return [slice(at, at + (1 << 20)) for at in range(0, len(self.word), 1 << 20)]
+
+    def _by_word(self, value) -> np.ndarray:
+        return sum((np.bincount(self.word[p], value(p), self.n) for p in self._parts()), np.zeros(self.n))
+
+    def by_cell(self, per_word: np.ndarray) -> np.ndarray:
+        """Per cell the sum of a value over the words that hold it."""
+        return sum((np.bincount(self.cell[p], per_word[self.word[p]], TABLE) for p in self._parts()), np.zeros(TABLE))
 
     def dot(self, table: np.ndarray) -> np.ndarray:
         """Per word the sum of its triples' values in ``table``."""
-        return np.bincount(self.word, self.weight * table[self.cell], self.n)
+        return self._by_word(lambda part: self.weight[part] * table[self.cell[part]])
 
     def rows(self, chosen: np.ndarray) -> np.ndarray:
         """Dense triple vectors of a few words."""
@@ -154,7 +169,7 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
     seen = np.zeros((2, len(index)))
     for y in (0, 1):
         seen[y] = np.bincount(word[(label[doc] == y) & fitted[doc]], minlength=len(index))
-    odds = [np.bincount(triples.cell, seen[y][triples.word], TABLE) / max(1, (label[fitted] == y).sum()) for y in (0, 1)]
+    odds = [triples.by_cell(seen[y]) / max(1, (label[fitted] == y).sum()) for y in (0, 1)]
     smooth = 1 / max(1, (label[fitted] == 1).sum())
     margin = triples.dot(np.log((odds[1] + smooth) / (odds[0] + smooth)).astype(np.float32))
     margin += 3 * np.log1p(seen[1])
@@ -166,7 +181,9 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
         suspicion = np.where(clean, -np.inf, margin)[word]
         worst = word[np.lexsort((-suspicion, doc))][first]
         good = np.unique(worst[(label == 1) & fitted])
-        good = good[~clean[good]]
+        # Several insults may share their documents, so common ones all count.
+        common = np.flatnonzero(~clean & (seen[1] >= max(3, 0.02 * (label[fitted] == 1).sum())))
+        good = np.union1d(good[~clean[good]], common)
         harmless = np.flatnonzero(clean)
         hard = np.union1d(hard, harmless[np.argsort(-margin[harmless])[:1000]])
         hard = np.union1d(hard, harmless[:: max(1, len(harmless) // 1000)])
@@ -176,11 +193,12 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
         rows = triples.rows(marks)
         values, vectors = np.linalg.eigh((rows @ rows.T).astype(np.float64))
         whiten = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
-        basis = (whiten.T @ rows).astype(np.float32)  # a triple vector per Nyström feature
+        basis = whiten.T.astype(np.float32) @ rows  # a triple vector per Nyström feature
+        del rows
         examples = np.concatenate([good, hard])
         z = np.empty((len(examples), len(basis)))
-        for at in range(0, len(examples), 256):
-            z[at : at + 256] = triples.rows(examples[at : at + 256]) @ basis.T
+        for at in range(0, len(examples), 64):
+            z[at : at + 64] = triples.rows(examples[at : at + 64]) @ basis.T
         y = np.where(np.arange(len(examples)) < len(good), 1.0, -1.0)
         z = np.concatenate([z, np.ones((len(z), 1))], 1)
         # Not every toxic document has an insult the kernel can tell from
@@ -206,7 +224,7 @@ def _scored(machine: Machine, batches: Iterable[pa.RecordBatch], most_cached: in
         yield batch, machine.probability(np.array([max(map(known.__getitem__, w), default=0.0) for w in texts]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2000, most_bytes: int = 20_000) -> Machine:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 1000, most_bytes: int = 20_000) -> Machine:
     """Fit on at most ``most_rows`` labelled documents of each class, none over
     ``most_bytes``: the first by a hash of the id."""
     marked = labels.select(F.col("doc_id").cast("long").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
@@ -216,7 +234,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 2000, mo
         chosen = some if chosen is None else chosen.union(some)
     # At most 2 * most_rows narrow rows, so broadcasting them is safe.
     sample = docs.filter(F.octet_length("text") <= most_bytes).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    rows = sample.select("_id", "text", "_toxic").dropDuplicates(["_id"]).collect()
+    rows = sample.select("_id", "text", "_toxic").dropDuplicates(["text"]).collect()
     rows.sort(key=lambda r: (hash((r._id, 1)), r._id))
     return fit([r.text for r in rows], [r._toxic for r in rows])
 
