@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.session import shared_root
+
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
     """Per node ``u`` the least of itself and its neighbours ``v``."""
@@ -29,6 +31,7 @@ def connected_components(links: DataFrame, most_rounds: int = 100) -> DataFrame:
     rows to aggregates with map-side combining and to joins that adaptive
     execution splits.  Every round is checkpointed to the shared folder.
     """
+    shared_root(links.sparkSession)
     edges = (
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct().checkpoint()
     )

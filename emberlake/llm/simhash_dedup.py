@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.components import connected_components
 from emberlake.llm.words import slices
+from emberlake.session import shared_root
 
 POSITIONS = 8
 
@@ -152,6 +153,7 @@ def near_duplicate_groups(
     hashed = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
         _fingerprints(shingle_words), "doc_id long, fp long"
     )
+    shared_root(docs.sparkSession)
     hashed = hashed.checkpoint()  # narrow rows: fingerprints are computed once
     entries = hashed.groupBy("fp").agg(F.min("doc_id").alias("least_doc"))
     members = connected_components(fingerprint_links(entries.select("fp"), max_bits))
