@@ -29,11 +29,13 @@ REQUIRED_FIELDS = ("event_id", "event_type", "occurred_at")
 # offset; 'T' and 'Z' may be lower case.
 DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+    r"([Zz]|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
+OFFSET_PATTERN = r"([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
+
 # A JSON string that holds a plain decimal number, such as "12.50".
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Spark's JSON reader stops after the first complete value and ignores what
 # follows.  Each text is parsed as the first element of a two-element array
@@ -145,8 +147,15 @@ def as_text(v: Column) -> Column:
 
 def utc_instant(text: Column) -> Column:
     """UTC instant of RFC 3339 text with its offset applied; NULL when the text
-    is not of that form or names no real calendar date or time."""
-    return F.when(text.rlike(DATETIME_PATTERN), F.try_to_timestamp(F.upper(text)))
+    is not of that form or names no real calendar date or time.
+
+    Spark reads offsets up to 18 hours only, so the local time is read as UTC
+    and the offset is subtracted."""
+    local = F.try_to_timestamp(F.concat(F.upper(F.regexp_replace(text, OFFSET_PATTERN, "")), F.lit("Z")))
+    offset = F.regexp_extract(text, OFFSET_PATTERN, 0)
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    signed = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(text.rlike(DATETIME_PATTERN), local - F.make_dt_interval(mins=F.coalesce(signed, F.lit(0))))
 
 
 def lenient_instant(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators.log_reports import seconds_between
 from emberlake.operators.quantiles import exact_quantile
-from emberlake.operators.series import trailing_stats, trailing_stats_auto
+from emberlake.operators.series import trailing_stats
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records, distinct_coordinates
 
 METRIC_ITEM_COLUMNS = ["pk", "sk", "value", "timestamp", "unit"]
@@ -127,23 +127,19 @@ def upsert_items(store: DataFrame | None, items: DataFrame) -> DataFrame:
 
 
 def anomaly_flags(
-    items: DataFrame, lookback: int = 24, z: float = 3.0, pk: str = "metrics", chunk_rows: int | None = None
+    items: DataFrame, lookback: int = 24, z: float = 3.0, pk: str = "metrics", chunk_rows: int = 100_000
 ) -> DataFrame:
     """Trailing mean and sample stddev over the up-to-``lookback`` preceding
     points of each (kpi, worker) series; a point is an anomaly when the
     stddev is positive and it deviates by more than ``z`` of them.
 
-    Large inputs run the trailing window over bounded chunks of each series
-    (see ``trailing_stats``), so a series of any size is spread over many
-    tasks; ``chunk_rows`` forces that path.
+    The trailing window runs over chunks of ``chunk_rows`` rows of each series
+    (see ``trailing_stats``), so a series of any size is spread over many tasks.
     """
     parsed = parse_sort_key(items.filter((F.col("pk") == pk) & F.col("value").isNotNull() & ~F.isnan("value")))
     points = parsed.select("sk", "kpi", "worker", "point_time", "value")
     keys, order = ["kpi", "worker"], ["point_time", "sk"]
-    if chunk_rows is None:
-        flagged = trailing_stats_auto(points, keys, order, "value", lookback)
-    else:
-        flagged = trailing_stats(points, keys, order, "value", lookback, chunk_rows)
+    flagged = trailing_stats(points, keys, order, "value", lookback, chunk_rows)
     anomaly = (F.col("trailing_stddev") > 0) & (
         F.abs(F.col("value") - F.col("trailing_mean")) > F.col("trailing_stddev") * z
     )

@@ -16,9 +16,9 @@ PARTNER_COLUMNS = ("partner_ref", "customer_email", "amount", "currency", "txn_t
 
 # One RFC 4180 field preceded by its comma: a quoted field with doubled quotes
 # inside, or an unquoted field without commas or quotes.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
-_AMOUNT = r"^-?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?$"
-_TXN_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*)'
+_AMOUNT = r"^-?([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]+)?\z"
+_TXN_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def csv_fields(line: Column) -> Column:

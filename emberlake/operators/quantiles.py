@@ -1,53 +1,30 @@
-"""Exact quantiles per group without gathering a group's values in one buffer.
+"""Exact quantiles per group without gathering a group's values in one task.
 
-``percentile`` keeps every value of a group in memory.  Here a bounded
-sketch (``percentile_approx``) first brackets the wanted rank per group, then
-only the few rows inside the bracket are ranked exactly; the row count below
-the bracket shifts their ranks.  Groups may be as large as the data: the
-sketch is bounded, the ranked bracket holds about ``6 / accuracy`` of a
-large group's rows, and groups of up to ``2 * accuracy`` rows are ranked
-whole.
+All values are sorted globally by group and value and numbered; the wanted order
+statistics of each group are then picked by position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.operators.series import numbered
 
-def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, accuracy: int = 10_000, name: str = "quantile") -> DataFrame:
+
+def exact_quantile(df: DataFrame, groups: list[str], value: str, q: float, name: str = "quantile") -> DataFrame:
     """Per group, the q-quantile of ``value`` interpolated linearly between the
     order statistics around position ``q * (n - 1)`` (0-based), as Spark's
     ``percentile`` defines it.  NULL values are ignored."""
-    margin = 3.0 / accuracy
     rows = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    bounds = F.percentile_approx("_v", [max(0.0, q - margin), min(1.0, q + margin)], accuracy)
-    stats = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), bounds.alias("_b")).select(
-        *groups,
-        "_n",
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
-        (F.lit(q) * (F.col("_n") - 1)).alias("_pos"),
-    )
-    stats = stats.withColumn("_k", F.floor("_pos").cast("long"))
-    joined = rows.join(stats, groups)
-    # Groups of up to 2 x accuracy rows are ranked whole.  In larger groups
-    # the margin (3 ranks per accuracy-th of the group) exceeds the sketch's
-    # rank error plus the two-rank gap between its q * n convention and the
-    # q * (n - 1) position, so the bracket holds both order statistics.
-    small = F.col("_n") <= 2 * accuracy
-    inside = small | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    below = joined.groupBy(*groups).agg(F.count_if(~small & (F.col("_v") < F.col("_lo"))).alias("_below"))
-    bracket = joined.filter(inside).join(below, groups)
-    w = Window.partitionBy(*groups).orderBy("_v")
-    ranked = bracket.withColumn("_rank", F.row_number().over(w) - 1 + F.col("_below"))
-    picked = ranked.filter((F.col("_rank") == F.col("_k")) | (F.col("_rank") == F.col("_k") + 1))
-    per_group = picked.groupBy(*groups).agg(
-        F.first("_pos").alias("_pos"),
-        F.first("_k").alias("_k"),
-        F.max(F.when(F.col("_rank") == F.col("_k"), F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_rank") == F.col("_k") + 1, F.col("_v"))).alias("_c"),
+    placed = numbered(rows, [*groups, "_v"])
+    spans = placed.groupBy(*groups).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    spans = spans.withColumn("_pos", F.lit(q) * (F.col("_n") - 1)).withColumn("_k", F.floor("_pos").cast("long"))
+    rank = F.col("_row") - F.col("_first") - F.col("_k")
+    picked = placed.join(spans, groups).filter(rank.isin(0, 1)).groupBy(*groups).agg(
+        F.first(F.col("_pos") - F.col("_k")).alias("_part"),
+        F.max(F.when(rank == 0, F.col("_v"))).alias("_a"),
+        F.max(F.when(rank == 1, F.col("_v"))).alias("_c"),
     )
-    frac = F.col("_pos") - F.col("_k")
-    result = F.when(F.col("_c").isNull(), F.col("_a")).otherwise(F.col("_a") + (F.col("_c") - F.col("_a")) * frac)
-    return per_group.select(*groups, result.alias(name))
+    between = F.col("_a") + (F.coalesce("_c", "_a") - F.col("_a")) * F.col("_part")
+    return picked.select(*groups, between.alias(name))

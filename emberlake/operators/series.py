@@ -14,33 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.session import shared_root
+
 
 def numbered(df: DataFrame, order: list) -> DataFrame:
     """``df`` globally sorted by ``order`` with a contiguous 0-based ``_row``.
 
-    Monotonic ids are contiguous within a sorted partition; one small
-    aggregate gives each partition's row count, whose prefix sums (one value
-    per partition, computed on the driver) shift ids into global positions.
-    The sorted rows are checkpointed first so both passes see the same
-    partitioning.
+    Monotonic ids are contiguous within a sorted partition, so the row counts of
+    the partitions before it (a table of one row per partition) shift them into
+    global positions.  The sorted rows are checkpointed first so both uses see
+    the same partitioning.
     """
+    shared_root(df.sparkSession)
     sorted_rows = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    )
-    if sorted_rows.sparkSession.sparkContext.getCheckpointDir():
-        sorted_rows = sorted_rows.checkpoint()
-    else:
-        sorted_rows = sorted_rows.persist()
-    counts = sorted(
-        (r["_pid"], r["n"], r["first"])
-        for r in sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
-    )
-    starts, total = [], 0
-    for pid, n, first in counts:
-        starts += [F.lit(pid), F.lit(total - first)]
-        total += n
-    shift = F.create_map(*starts)[F.col("_pid")] if starts else F.lit(0)
-    return sorted_rows.withColumn("_row", F.col("_mid") + shift).drop("_pid", "_mid")
+    ).checkpoint()
+    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
+    before = Window.partitionBy(F.lit(0)).orderBy("_pid")
+    shifts = sizes.select("_pid", (F.sum("_n").over(before) - F.col("_n") - F.col("_first_mid")).alias("_shift"))
+    return sorted_rows.join(shifts, "_pid").withColumn("_row", F.col("_mid") + F.col("_shift")).drop("_pid", "_mid", "_shift")
 
 
 def trailing_stats(
@@ -71,28 +63,3 @@ def trailing_stats(
         F.stddev_samp(value).over(w).alias("trailing_stddev"),
     )
     return stats.filter(~F.col("_halo")).drop("_row", "_first", "_pos", "_chunk", "_halo")
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and statistics),
-    the same figure it compares with the broadcast threshold."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def trailing_stats_auto(
-    df: DataFrame,
-    series: list[str],
-    order: list[str],
-    value: str,
-    lookback: int,
-    small_bytes: int = 64 * 1024 * 1024,
-    chunk_rows: int = 100_000,
-) -> DataFrame:
-    """``trailing_stats`` for inputs estimated above ``small_bytes``; below it
-    one plain window per series is cheaper and no series can be large."""
-    if estimated_bytes(df) > small_bytes:
-        return trailing_stats(df, series, order, value, lookback, chunk_rows)
-    w = Window.partitionBy(*series).orderBy(*order).rowsBetween(-lookback, -1)
-    return df.select(
-        "*", F.avg(value).over(w).alias("trailing_mean"), F.stddev_samp(value).over(w).alias("trailing_stddev")
-    )

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from emberlake.operators import metrics as M
 from emberlake.operators import partner_csv as P
 from emberlake.operators import relational as RL
-from emberlake.session import run_folder, use_utc
+from emberlake.session import run_folder, shared_root, use_utc
 from emberlake.sinks.zones import read_parquet_if_exists, write_partitioned
 from emberlake.sources.jdbc import CursorStore, poll_and_publish
 from emberlake.sources.tables import read_table
@@ -94,8 +94,8 @@ def upsert_mirror(spark: SparkSession, root: str, changes: DataFrame, key: str =
 
     version, last_seq = _mirror_state(spark, root)
     pending = changes.filter(F.col("seq") > last_seq)
-    if spark.sparkContext.getCheckpointDir():
-        pending = pending.checkpoint()
+    shared_root(spark)
+    pending = pending.checkpoint()
     seqs = sorted(r[0] for r in pending.select("seq").distinct().collect())
     for start in range(0, len(seqs), group_size):
         chunk = seqs[start:start + group_size]
@@ -181,7 +181,8 @@ def append_new_alerts(spark: SparkSession, alerts: DataFrame, path: str) -> None
     materialized before the append."""
     stored = read_parquet_if_exists(spark, path)
     new = alerts if stored is None else alerts.join(stored.select("alert_id", "sk"), ["alert_id", "sk"], "left_anti")
-    new = new.checkpoint() if spark.sparkContext.getCheckpointDir() else new
+    shared_root(spark)
+    new = new.checkpoint()
     new.select(*ALERT_COLUMNS).write.mode("append").parquet(path)
 
 

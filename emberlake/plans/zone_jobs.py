@@ -493,7 +493,10 @@ def apply_retention(
     if not dates:
         return []
     affected = tiered.filter(F.col("event_date").isin(dates)).checkpoint()
-    write_partitioned(affected.filter(F.col("tier") == "archive").drop("tier"), archive_path, Z.BRONZE_PARTITIONS)
+    # A log date reaches the archive age as a whole, so a rerun replaces only
+    # what it moved itself and never rows archived on another day.
+    moving = affected.filter(F.col("tier") == "archive").drop("tier").withColumn("log_date", F.to_date("log_time"))
+    write_partitioned(moving, archive_path, [*Z.BRONZE_PARTITIONS, "log_date"])
     staying = affected.filter(~leaving).drop("tier")
     replace_dates(staying.select(*[f.name for f in Z.BRONZE_SCHEMA.fields]), bronze_path, Z.BRONZE_SCHEMA, "event_date", dates)
     return dates

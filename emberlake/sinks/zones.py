@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberlake.session import shared_root
+
 
 def prepare_writes(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -80,8 +82,8 @@ def replace_dates(
     # Materialize once in the shared checkpoint folder: the dates present and
     # the write then read the same rows, and the lineage is cut before the
     # zone's partitions are replaced.
-    if spark.sparkContext.getCheckpointDir():
-        df = df.checkpoint()
+    shared_root(spark)
+    df = df.checkpoint()
     present = {
         str(r[0])
         for r in df.select(date_column).distinct().filter(F.col(date_column).isin(dates)).collect()

@@ -10,19 +10,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has
-    cores (a single file with one row group) before CPU-heavy parsing.
-
-    Large inputs scan as many splits and are returned unchanged, so this adds
-    no shuffle at scale; for a small file it lets every core parse a share.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_log_table(spark: SparkSession, base_dir: str, name: str = "log_records") -> DataFrame:
-    """The record log, spread over the cores when it scans as too few splits."""
-    return spread_small_input(read_table(spark, base_dir, name))
+def read_log_table(spark: SparkSession, base_dir: str, name: str = "log_records", partitions: int | None = None) -> DataFrame:
+    """The record log; ``partitions`` deals it out anew before parsing, which
+    pays for files of a single row group."""
+    log = read_table(spark, base_dir, name)
+    return log.repartition(partitions) if partitions else log

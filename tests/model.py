@@ -12,9 +12,9 @@ import re
 
 REQUIRED = ("event_id", "event_type", "occurred_at")
 DATETIME = re.compile(
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\Z"
 )
-PLAIN_DECIMAL = re.compile(r"^-?[0-9]+(\.[0-9]+)?$")
+PLAIN_DECIMAL = re.compile(r"^-?[0-9]+(\.[0-9]+)?\Z")
 
 
 def _reject_constant(name):
