@@ -25,6 +25,7 @@ suspicion.  With no labelled rows of either class every score is 0.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -234,9 +235,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 1000, mo
         chosen = some if chosen is None else chosen.union(some)
     # At most 2 * most_rows narrow rows, so broadcasting them is safe.
     sample = docs.filter(F.octet_length("text") <= most_bytes).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    rows = sample.select("_id", "text", "_toxic").dropDuplicates(["text"]).collect()
-    rows.sort(key=lambda r: (hash((r._id, 1)), r._id))
-    return fit([r.text for r in rows], [r._toxic for r in rows])
+    # Copies count once, and the order follows the texts alone: a rerun fits the same machine.
+    rows = sample.groupBy("text").agg(F.max("_toxic").alias("toxic")).collect()
+    rows.sort(key=lambda r: (zlib.crc32(r.text.encode()), r.text))
+    return fit([r.text for r in rows], [r.toxic for r in rows])
 
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
