@@ -149,6 +149,14 @@ def _cut(schema: StructType, text_column: str):
     return run
 
 
+def _meet(rows: DataFrame, shared: DataFrame, key: str) -> DataFrame:
+    """Inner join on ``key``.  The second key follows from the first; having it
+    deals both sides out anew for this join alone, which lets adaptive execution
+    split the rows of a hot key over many tasks."""
+    part = F.pmod(F.col(key), F.lit(1024)).alias("_part")
+    return rows.select("*", part).join(shared.select("*", part), [key, "_part"]).drop("_part")
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
@@ -187,7 +195,7 @@ def remove_repeated_passages(
         .filter("first_doc < last_doc")
         .drop("last_doc")
     )
-    met = anchors.join(shared, "anchor").filter("NOT agreed OR doc_id > first_doc")
+    met = _meet(anchors, shared, "anchor").filter("NOT agreed OR doc_id > first_doc")
     # One row per text: whole repeats, and anchors still to be extended.
     by_text = met.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.when(F.col("agreed"), F.col("span"))).alias("_agreed"),
@@ -211,7 +219,7 @@ def remove_repeated_passages(
         .drop("last_doc")
     )
     extended = (
-        stretches.join(first_seen, "stretch")
+        _meet(stretches, first_seen, "stretch")
         .filter("doc_id > first_doc")
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"))
         .agg(F.collect_set(F.shiftleft("start", 32) + F.col("start") + min_words).alias("_extended"))

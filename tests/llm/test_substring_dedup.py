@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -68,8 +69,10 @@ def test_untouched_text_keeps_its_blanks(spark):
 
 
 def test_texts_are_shuffled_once(spark):
-    df = spark.range(50).select("id", F.col("id").cast("string").alias("text")).withColumnRenamed("id", "doc_id")
+    # Neighbouring texts share a passage, so no join comes out empty.
+    passage = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(i, F.lit("-"), F.floor(F.col("id") / 2))), " ")
+    df = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.col("id").cast("string"), F.lit(" "), passage).alias("text"))
     plan = remove_repeated_passages(df.repartition(3))
     plan.collect()
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in text
+    assert re.search(r"ReusedExchange \[[^]]*text#", text)
