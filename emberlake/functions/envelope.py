@@ -45,6 +45,9 @@ _END_MARKER = "~emberlake-end-of-value-5f0c9e~"
 
 _JSON_WS = " \t\n\r"
 
+# In valid JSON, the next number outside of strings and all that stands before it.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -221,14 +224,22 @@ def envelope_violations(
     return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]))
 
 
-def payload_text_map(payload: Column) -> Column:
-    """Payload object as map<string,string>: strings unquoted, numbers and
-    booleans as JSON text, nested objects and arrays as JSON text, JSON null as
-    NULL.  NULL when there is no payload object."""
-    as_map = F.try_variant_get(payload, "$", "map<string,variant>")
-    return F.transform_values(
-        as_map,
-        lambda _k, x: F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
+def payload_text_map(envelope: Column) -> Column:
+    """Payload object of an envelope's valid JSON text as map<string,string>:
+    strings unquoted, numbers and booleans as they are spelled in the text,
+    nested objects and arrays as JSON text, JSON null as NULL.  NULL when there
+    is no payload object.
+
+    A parsed number no longer knows its spelling (``12.50``, ``1e3``), so the
+    text is parsed once more with every number in quotes."""
+    quoted = F.regexp_replace(envelope, _NEXT_NUMBER, '$1"$2"')
+    values, spelled = (
+        F.try_variant_get(field(F.try_parse_json(text), "payload"), "$", "map<string,variant>") for text in (envelope, quoted)
+    )
+    return F.map_zip_with(
+        values,
+        spelled,
+        lambda _k, x, s: F.when(is_string(x) | is_number(x), F.try_variant_get(s, "$", "string"))
         .when(F.is_variant_null(x), F.lit(None).cast("string"))
         .otherwise(F.to_json(x)),
     )

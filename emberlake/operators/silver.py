@@ -85,8 +85,7 @@ def bronze_rows(classified: DataFrame, ingested_at=None) -> DataFrame:
 def with_payload_map(bronze: DataFrame) -> DataFrame:
     """Add the payload as map<string,string> from the record text (strings
     unquoted, other values as JSON text, JSON null as NULL)."""
-    payload = E.field(F.try_parse_json("event_json"), "payload")
-    return bronze.withColumn("payload", E.payload_text_map(payload)).select(*BRONZE_COLUMNS)
+    return bronze.withColumn("payload", E.payload_text_map(F.col("event_json"))).select(*BRONZE_COLUMNS)
 
 
 def bronze_from_log(log: DataFrame, ingested_at=None) -> DataFrame:

@@ -11,12 +11,12 @@ from emberlake.operators import quality as Q
 from emberlake.operators import transactions as T
 from emberlake.operators.gold import daily_currency_totals as gold_totals, filter_previous_day
 from emberlake.operators.silver import SILVER_COLUMNS, silver_from_log
-from emberlake.session import run_folder, use_utc
+from emberlake.session import run_folder, prepare_session
 from emberlake.sources.tables import read_log_table, read_table
 
 
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_log_table(spark, tables_dir)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from emberlake.operators import metrics as M
 from emberlake.operators import partner_csv as P
 from emberlake.operators import relational as RL
-from emberlake.session import run_folder, shared_root, use_utc
+from emberlake.session import run_folder, shared_root, prepare_session
 from emberlake.sinks.zones import read_parquet_if_exists, write_partitioned
 from emberlake.sources.jdbc import CursorStore, poll_and_publish
 from emberlake.sources.tables import read_table
@@ -20,7 +20,7 @@ CUSTOMER_COLUMNS = ["customer_id", "full_name", "email", "country_code", "segmen
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_table(spark, tables_dir, name)
 
 

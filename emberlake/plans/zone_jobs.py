@@ -25,14 +25,14 @@ from emberlake.operators.silver import (
     silver_zone_rows,
     with_payload_map,
 )
-from emberlake.session import run_folder, use_utc
+from emberlake.session import run_folder, prepare_session
 from emberlake.sinks import layouts as Z
 from emberlake.sinks.zones import read_zone, replace_dates, write_partitioned
 from emberlake.sources.tables import read_log_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return read_log_table(spark, tables_dir)
 
 

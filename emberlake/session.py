@@ -16,6 +16,13 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """The settings that every job relies on: UTC, and JSON objects that repeat
+    a key, which are valid; their last value counts."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 

@@ -168,7 +168,7 @@ class JsonDropWriter:
                 "event_type",
                 "source",
                 "occurred_at",
-                E.payload_text_map(F.col("payload")).alias("payload"),
+                E.payload_text_map(F.col("_text")).alias("payload"),
                 F.col("_text").alias("event_json"),
                 F.to_date("occurred_at").alias("event_date"),
                 "batch",

@@ -10,9 +10,11 @@ import expected
 import model
 from conftest import data_dir
 from emberlake.functions import envelope as E
+from emberlake.functions.envelope import payload_text_map
 from emberlake.operators import log_reports as R
 from emberlake.operators.routing import classify_records
 from emberlake.plans import log_jobs
+from emberlake.session import prepare_session
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -153,3 +155,25 @@ def test_numeric_id_contract(spark):
     df = spark.createDataFrame([("t", 0, 1, text.encode(), dt.datetime(2024, 1, 3))], "topic string, partition int, offset long, value binary, log_time timestamp")
     row = classify_records(df, contract=E.EnvelopeContract(numeric_event_id=True)).select("outcome", "event_id").first()
     assert (row.outcome, row.event_id) == ("accepted", "123")
+
+
+def test_payload_values_keep_their_spelling(spark):
+    # Made-up envelopes: numbers in unusual spellings, also inside strings and nested values.
+    prepare_session(spark)
+    text = (
+        '{"event_id":"e 7","payload":{"a":12.50,"b":-1e3,"c":1000000000.0,"d":"4.20 \\"5\\" \\\\","e":true,"f":null,'
+        '"g":{"h":[1,"2"]},"i":22430.0,"j2":123456789012345678901234567890},"n":3}'
+    )
+    row = spark.createDataFrame([(text,), ('{"event_id":"e"}',)], "t string").select(payload_text_map(F.col("t")).alias("p")).collect()
+    assert row[0].p == {
+        "a": "12.50", "b": "-1e3", "c": "1000000000.0", "d": '4.20 "5" \\', "e": "true", "f": None,
+        "g": '{"h":[1,"2"]}', "i": "22430.0", "j2": "123456789012345678901234567890",
+    }
+    assert row[1].p is None
+
+
+def test_objects_may_repeat_a_key(spark):
+    prepare_session(spark)
+    text = VALID[:-1] + ',"source":"web"}'
+    got = classify_records(spark.createDataFrame([(text,)], "value string"), encoding="text").select("outcome", "source").first()
+    assert tuple(got) == ("accepted", "web")
