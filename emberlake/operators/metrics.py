@@ -42,12 +42,12 @@ def latest_points(items: DataFrame, pk: str = "metrics") -> DataFrame:
     return best.select("kpi", "worker", "b.point_time", "b.sk", "b.value", "b.unit")
 
 
-def normalize_items(items: DataFrame, now: str) -> DataFrame:
-    """Served metric point shape: kpi = sk or 'unknown'; value 0 when NULL
-    (NaN kept); timestamp ``now`` when NULL (empty text kept); empty unit
-    becomes NULL."""
+def normalize_items(items: DataFrame, now: str, keep: tuple[str, ...] = ("sk",)) -> DataFrame:
+    """Served metric point shape after the columns ``keep``: kpi = sk or
+    'unknown'; value 0 when NULL (NaN kept); timestamp ``now`` when NULL (empty
+    text kept); empty unit becomes NULL."""
     return items.select(
-        "sk",
+        *keep,
         F.coalesce(F.col("sk"), F.lit("unknown")).alias("kpi"),
         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
         F.coalesce(F.col("timestamp"), F.lit(now)).alias("timestamp"),

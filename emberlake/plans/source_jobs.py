@@ -154,9 +154,7 @@ def metric_point_normalize(spark: SparkSession, tables_dir: str, now: str = "202
 
 def metrics_feed(spark: SparkSession, tables_dir: str, limit: int = 10, now: str = "2025-04-01T00:00:00Z") -> DataFrame:
     top = M.latest_items(_table(spark, tables_dir, "metric_points"), limit)
-    return M.normalize_items(top, now).join(top.select("sk", "position"), "sk").select(
-        "position", "kpi", "value", "timestamp", "unit"
-    )
+    return M.normalize_items(top, now, keep=("position",))
 
 
 def kpi_anomaly_flags(spark: SparkSession, tables_dir: str, lookback: int = 24, z: float = 3.0) -> DataFrame:

@@ -72,35 +72,37 @@ def nightly_gold(spark: SparkSession, silver_path: str, gold_path: str, processi
 
 
 def daily_currency_gold(spark: SparkSession, tables_dir: str, processing_date: str = "2025-02-16") -> DataFrame:
-    """Nightly gold job for one processing date, run twice (a rerun changes
-    nothing); returns the replaced gold partition."""
+    """Nightly gold job for one processing date, from a new silver zone;
+    returns the replaced gold partition."""
     root = run_folder(spark, "nightly-gold")
-    paths = build_zones(spark, _log(spark, tables_dir), root, zones=("silver", "gold"))
+    paths = build_zones(spark, _log(spark, tables_dir), root, zones=("silver",))
+    paths["gold"] = f"{root}/gold"
     report_date = nightly_gold(spark, paths["silver"], paths["gold"], processing_date)
-    nightly_gold(spark, paths["silver"], paths["gold"], processing_date)
     gold = read_zone(spark, paths["gold"], Z.GOLD_SCHEMA)
     return gold.filter(F.col("report_date") == F.lit(report_date).cast("date")).select(*GOLD_COLUMNS)
 
 
-def backfill_silver(spark: SparkSession, bronze_path: str, silver_path: str, start: str, end: str) -> list[str]:
-    """Rebuild silver for event dates in [start, end) from bronze and replace
+def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, dates: list[str]) -> None:
+    """Rebuild silver for some event dates from bronze in one job and replace
     only those dates (a date that comes out empty is cleared)."""
+    bronze = read_zone(spark, bronze_path, Z.BRONZE_SCHEMA).filter(F.col("event_date").isin(dates))
+    rebuilt = silver_from_bronze(bronze).select(*[f.name for f in Z.SILVER_SCHEMA.fields])
+    replace_dates(rebuilt, silver_path, Z.SILVER_SCHEMA, "event_date", dates)
+
+
+def backfill_silver(spark: SparkSession, bronze_path: str, silver_path: str, start: str, end: str) -> list[str]:
+    """Rebuild silver for event dates in [start, end) from bronze."""
     dates = _dates_between(start, end)
-    bronze = read_zone(spark, bronze_path, Z.BRONZE_SCHEMA).filter(
-        (F.col("event_date") >= F.lit(start).cast("date")) & (F.col("event_date") < F.lit(end).cast("date"))
-    )
-    rebuilt = silver_from_bronze(filter_time_range(bronze, start, end))
-    replace_dates(rebuilt.select(*[f.name for f in Z.SILVER_SCHEMA.fields]), silver_path, Z.SILVER_SCHEMA, "event_date", dates)
+    rebuild_silver(spark, bronze_path, silver_path, dates)
     return dates
 
 
 def backfill_silver_dates(spark: SparkSession, tables_dir: str, start: str = "2025-01-10", end: str = "2025-01-17") -> DataFrame:
-    """Repair job: rebuild silver for an event-date range from bronze, twice
-    (a rerun gives the same silver); returns the silver rows of the range."""
+    """Repair job: rebuild silver for an event-date range from bronze; returns
+    the silver rows of the range."""
     root = run_folder(spark, "backfill")
     paths = build_zones(spark, _log(spark, tables_dir), root, zones=("bronze", "silver"))
     backfill_silver(spark, paths["bronze"], paths["silver"], start, end)
-    backfill_silver(spark, paths["bronze"], paths["silver"], start, end)
     silver = read_zone(spark, paths["silver"], Z.SILVER_SCHEMA)
     return filter_time_range(silver, start, end).select(*SILVER_COLUMNS)
 
@@ -111,20 +113,19 @@ def missing_dates(silver: DataFrame, start: str, end: str) -> DataFrame:
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("missing_date")
     )
-    present = silver.select(F.to_date("occurred_at").alias("missing_date")).distinct()
+    # Event dates are the partitions of silver, so only the range's files are read.
+    within = (F.col("event_date") >= F.lit(start).cast("date")) & (F.col("event_date") < F.lit(end).cast("date"))
+    present = silver.filter(within).select(F.col("event_date").alias("missing_date")).distinct()
     return calendar.join(present, "missing_date", "left_anti")
 
 
 def repair_missing_dates(spark: SparkSession, bronze_path: str, silver_path: str, start: str, end: str) -> DataFrame:
-    """Find dates without silver rows in [start, end), rebuild each from
+    """Find dates without silver rows in [start, end), rebuild them from
     bronze, and report the rows each has afterwards."""
     silver = read_zone(spark, silver_path, Z.SILVER_SCHEMA)
     missing = [r[0].isoformat() for r in missing_dates(silver, start, end).collect()]
-    for day in missing:
-        import datetime as dt
-
-        nxt = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
-        backfill_silver(spark, bronze_path, silver_path, day, nxt)
+    if missing:
+        rebuild_silver(spark, bronze_path, silver_path, missing)
     restored = read_zone(spark, silver_path, Z.SILVER_SCHEMA).filter(F.col("event_date").isin(missing))
     counts = restored.groupBy(F.col("event_date").alias("missing_date")).agg(F.count(F.lit(1)).alias("restored_rows"))
     calendar = spark.createDataFrame([(m,) for m in missing], "missing_date string").select(
@@ -226,7 +227,6 @@ def register_zone_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "catalog")
     paths = build_zones(spark, _log(spark, tables_dir), root)
     zones = {db: (ZONE_TABLES[db], paths[db]) for db in ("bronze", "silver", "gold")}
-    register_zones(spark, zones, root)
     return register_zones(spark, zones, root)
 
 
@@ -283,13 +283,12 @@ def publish_curated(messages: DataFrame, path: str, topic: str, jdbc_url: str |
 
 
 def publish_curated_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish gold as keyed JSON messages twice (the second publish sends the
-    same set); gold is written once and published from the stored table."""
+    """Publish gold as keyed JSON messages; gold is written once and published
+    from the stored table."""
     root = run_folder(spark, "publish")
     write_partitioned(_gold(spark, tables_dir), f"{root}/gold", Z.GOLD_PARTITIONS)
     messages = gold_messages(read_zone(spark, f"{root}/gold", Z.GOLD_SCHEMA))
     publish_curated(messages, f"{root}/topics", "gold.daily_currency_totals")
-    publish_curated(messages, f"{root}/topics", "gold.daily_currency_totals")
     return messages
 
 
@@ -301,20 +300,13 @@ GOLD_RANGE_SQL = (
 
 
 def register_gold_view(spark: SparkSession, gold_path: str, cache: bool = True) -> None:
-    """Serve gold under a stable view name, cached between refreshes."""
+    """Serve gold under a stable view name, cached until gold is written again
+    (``replace_dates`` refreshes cached readers)."""
     read_zone(spark, gold_path, Z.GOLD_SCHEMA).createOrReplaceTempView(GOLD_VIEW)
     if cache:
         spark.catalog.cacheTable(GOLD_VIEW)
 
 
-def refresh_gold_view(spark: SparkSession, gold_path: str) -> None:
-    """After a gold write: drop the cached data and re-list the files."""
-    if spark.catalog.isCached(GOLD_VIEW):
-        spark.catalog.uncacheTable(GOLD_VIEW)
-    spark.catalog.refreshByPath(gold_path)
-    register_gold_view(spark, gold_path)
-
-
 def gold_range(spark: SparkSession, start: str, end: str, currency: str | None = None) -> DataFrame:
     """Gold rows in [start, end), optionally of one currency; parameters are
     bound by Spark SQL, never pasted into the text."""
@@ -342,6 +334,7 @@ PAGE_SCHEMA = StructType(
         StructField("cells", ArrayType(StringType())),
         StructField("columns", ArrayType(StringType())),
         StructField("status", StringType()),
+        StructField("error", StringType()),
     ]
 )
 
@@ -352,7 +345,7 @@ def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None, max_rows:
     Blank SQL is rejected.  The page is at most ``max_rows`` rows (the cap is
     explicit), every cell as text and NULL as empty text.  When the deadline
     passes the query's jobs are cancelled and no rows come back with status
-    CANCELLED; an error gives status FAILED.
+    CANCELLED; an error gives status FAILED and its message.
     """
     if not sql or not sql.strip():
         raise ValueError("SQL text is required")
@@ -366,20 +359,20 @@ def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None, max_rows:
         sc.cancelJobGroup(group)
 
     timer = threading.Timer(deadline_seconds, cancel)
-    status, page, columns = "SUCCEEDED", [], []
+    status, error, page, columns = "SUCCEEDED", None, [], []
     timer.start()
     try:
         df = spark.sql(sql, args=args or {})
         columns = df.columns
         text = df.select([F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in columns])
         page = [list(r) for r in text.limit(max_rows).collect()]
-    except Exception:
-        status = "CANCELLED" if timed_out.is_set() else "FAILED"
+    except Exception as exc:  # the caller's SQL may fail in any way; the page reports it
+        status, error = ("CANCELLED", None) if timed_out.is_set() else ("FAILED", str(exc))
         page = []
     finally:
         timer.cancel()
         sc.setLocalProperty("spark.jobGroup.id", None)
-    rows = [(i + 1, cells, columns, status) for i, cells in enumerate(page)] or [(None, None, columns, status)]
+    rows = [(i + 1, cells, columns, status, error) for i, cells in enumerate(page)] or [(None, None, columns, status, error)]
     return spark.createDataFrame(rows, PAGE_SCHEMA)
 
 
@@ -420,20 +413,14 @@ def hourly_ingest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_metric_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly KPIs as metric store items, upserted by (pk, sk) twice (the
-    second write replaces the first)."""
-    kpis = M.hourly_ingest_kpis(_log(spark, tables_dir))
+    """Hourly KPIs as items of a new metric store, unique by (pk, sk)."""
     root = run_folder(spark, "kpi-items")
-    items = M.kpi_items(kpis)
-    items.write.parquet(f"{root}/v1")
-    again = M.upsert_items(spark.read.parquet(f"{root}/v1"), items)
-    again.write.parquet(f"{root}/v2")
-    return spark.read.parquet(f"{root}/v2").select(*M.METRIC_ITEM_COLUMNS)
+    M.upsert_items(None, M.kpi_items(M.hourly_ingest_kpis(_log(spark, tables_dir)))).write.parquet(f"{root}/items")
+    return spark.read.parquet(f"{root}/items").select(*M.METRIC_ITEM_COLUMNS)
 
 
 ENVELOPE_SCHEMA = (
-    "event_id string, event_type string, occurred_at timestamp, payload map<string,string>, "
-    "source string, _corrupt_record string"
+    "event_id string, event_type string, occurred_at string, source string, _corrupt_record string"
 )
 
 
@@ -441,13 +428,14 @@ def lenient_parse(log: DataFrame) -> DataFrame:
     """Parse values leniently against a fixed envelope schema, as a plain
     ``from_json`` stream would: types coerced or nulled, extra fields dropped.
     Rows whose text is empty or null give no event; ``corrupt`` flags text
-    that is not JSON (Spark returns a struct of nulls for it)."""
+    that is not JSON (Spark returns a struct of nulls for it).  The time is
+    read as text first: one in another form is no event time, but valid JSON."""
     parsed = log.select(
         *COORDINATES,
         F.from_json(
             F.col("value").cast("string"),
             ENVELOPE_SCHEMA,
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"},
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
         ).alias("event"),
     ).filter(F.col("event").isNotNull())
     return distinct_coordinates(
@@ -455,7 +443,7 @@ def lenient_parse(log: DataFrame) -> DataFrame:
             *COORDINATES,
             "event.event_id",
             "event.event_type",
-            "event.occurred_at",
+            E.lenient_instant(F.col("event.occurred_at")).alias("occurred_at"),
             "event.source",
             F.col("event._corrupt_record").isNotNull().alias("corrupt"),
         )

@@ -76,7 +76,8 @@ def replace_dates(
 
     Dates in ``dates`` with no rows in ``df`` are cleared; dates not listed
     are untouched.  ``dates`` is a short, bounded list of ISO dates chosen by
-    the caller (a nightly date or a backfill range).
+    the caller (a nightly date or a backfill range).  Cached readers of the zone,
+    such as serving views, see the new rows from their next call on.
     """
     spark = df.sparkSession
     # Materialize once in the shared checkpoint folder: the dates present and
@@ -90,6 +91,7 @@ def replace_dates(
     }
     write_partitioned(df.filter(F.col(date_column).isin(dates)), path, [date_column])
     clear_partitions(spark, path, schema, date_column, [d for d in dates if d not in present])
+    spark.catalog.refreshByPath(path)
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:

@@ -3,6 +3,7 @@ emptied dates are cleared, repairs equal a full recompute."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 import expected
@@ -134,9 +135,55 @@ def test_serving_view_binds_parameters_and_refreshes(spark):
     day = eur[0].report_date.isoformat()
     from emberlake.sinks.zones import replace_dates
 
-    replace_dates(spark.createDataFrame([], Z.GOLD_SCHEMA), paths["gold"], Z.GOLD_SCHEMA, "report_date", [day])
-    zone_jobs.refresh_gold_view(spark, paths["gold"])
-    assert zone_jobs.gold_range(spark, day, (eur[0].report_date + dt.timedelta(days=1)).isoformat()).count() == 0
+    other = next(r.report_date for r in eur if r.report_date != eur[0].report_date)
+    one_row = spark.createDataFrame([("EUR", 7.0, 1, other)], "currency string, total_amount double, unique_transactions long, report_date date")
+    one_row = one_row.select(*[F.col(f.name).cast(f.dataType) for f in Z.GOLD_SCHEMA.fields])
+    replace_dates(one_row, paths["gold"], Z.GOLD_SCHEMA, "report_date", [day, other.isoformat()])
+
+    def served(date):
+        found = zone_jobs.gold_range(spark, date.isoformat(), (date + dt.timedelta(days=1)).isoformat()).collect()
+        return [(r.currency, r.total_amount) for r in found]
+
+    assert served(eur[0].report_date) == []
+    assert served(other) == [("EUR", 7.0)]
+
+
+def test_nightly_gold_reruns_and_leaves_other_dates(spark):
+    log = spark.read.parquet(f"{data_dir(FOLDER)}/log_records.parquet")
+    paths = zone_jobs.build_zones(spark, log, run_folder(spark, "test-nightly"), zones=("silver", "gold"))
+
+    def gold():
+        return sorted(map(repr, read_zone(spark, paths["gold"], Z.GOLD_SCHEMA).select(F.struct("report_date", "currency", "unique_transactions")).collect()))
+
+    before = gold()
+    for _ in range(2):
+        zone_jobs.nightly_gold(spark, paths["silver"], paths["gold"], "2025-02-16")
+        assert gold() == before
+
+
+def test_lenient_parse_flags_only_text_that_is_not_json(spark):
+    # Made-up values: a bare date as time, a number as payload, broken text.
+    values = ['{"event_id":5,"occurred_at":"2025-01-02","payload":1}', '{"event_id":"a","occurred_at":"soon"}', '{"event_id":', None]
+    log = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset long, value string")
+    got = {r.offset: (r.event_id, r.occurred_at, r.corrupt) for r in zone_jobs.lenient_parse(log).collect()}
+    assert got == {0: ("5", dt.datetime(2025, 1, 2), False), 1: ("a", None, False), 2: (None, None, True)}
+
+
+def test_kpi_items_are_unique_and_follow_the_kpis(spark):
+    kpis = {(r.kpi, r.window_start): r.value for r in zone_jobs.hourly_ingest_kpis(spark, data_dir(FOLDER)).collect()}
+    items = zone_jobs.kpi_metric_items(spark, data_dir(FOLDER)).collect()
+    got = {}
+    for r in items:
+        kpi, stamp, worker = r.sk.split("#")
+        assert (r.pk, worker, r.timestamp) == ("metrics", "batch", stamp)
+        assert r.unit == kpi.rsplit(".", 1)[1]
+        got[kpi, dt.datetime.strptime(stamp, "%Y-%m-%dT%H:%M:%SZ")] = r.value
+    assert len(got) == len(items) and got == pytest.approx(kpis)
+
+
+def test_failed_sql_reports_its_error(spark):
+    row = zone_jobs.adhoc_sql(spark, "SELECT no_such_column").first()
+    assert row.status == "FAILED" and "no_such_column" in row.error
 
 
 def test_adhoc_sql_deadline_and_page(spark):
