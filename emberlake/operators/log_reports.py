@@ -18,6 +18,7 @@ from emberlake.operators.routing import (
     classify_records,
     distinct_coordinates,
 )
+from emberlake.session import shared_root
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
@@ -179,8 +180,10 @@ def key_counts(log: DataFrame) -> DataFrame:
 
 
 def _with_total(counts: DataFrame) -> DataFrame:
-    """Attach the grand total of ``records`` as ``total``: one aggregate
-    returns a single number, used as a literal."""
+    """Attach the grand total of ``records`` as ``total``: one aggregate over
+    the stored counts returns a single number, used as a literal."""
+    shared_root(counts.sparkSession)
+    counts = counts.checkpoint()  # the log is counted once for both uses
     total = counts.agg(F.sum("records")).first()[0] or 0
     return counts.withColumn("total", F.lit(total).cast("long"))
 

@@ -13,6 +13,7 @@ from emberlake.operators.log_reports import seconds_between
 from emberlake.operators.quantiles import exact_quantile
 from emberlake.operators.series import trailing_stats
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records, distinct_coordinates
+from emberlake.session import shared_root
 
 METRIC_ITEM_COLUMNS = ["pk", "sk", "value", "timestamp", "unit"]
 
@@ -78,6 +79,8 @@ def hourly_ingest_kpis(log: DataFrame) -> DataFrame:
             F.when(F.col("outcome") == ACCEPTED, seconds_between(F.col("log_time"), F.col("occurred_at")) * 1000.0).alias("delay_ms"),
         )
     )
+    shared_root(log.sparkSession)
+    rows = rows.checkpoint()  # narrow rows: records are parsed once for both uses
     counts = rows.groupBy("window_start").agg(
         F.count(F.lit(1)).cast("double").alias("records"),
         F.count_if(~F.col("valid")).cast("double").alias("rejected"),

@@ -169,9 +169,12 @@ def replay_dead_letters(
     outcome = distinct_coordinates(
         classified.select(*COORDINATES, (F.col("outcome") == "accepted").alias("recovered"), "error_code")
     )
-    existing = read_zone(spark, bronze_path, Z.BRONZE_SCHEMA).select(*COORDINATES)
-    fresh = distinct_coordinates(bronze_rows(classified)).join(existing, COORDINATES, "left_anti")
-    fresh = with_payload_map(fresh).checkpoint()
+    recovered = with_payload_map(distinct_coordinates(bronze_rows(classified))).checkpoint()
+    # A record's coordinates fix its event date, so only the partitions of the
+    # recovered rows can hold copies of them.
+    dates = [r[0] for r in recovered.select("event_date").distinct().collect()]
+    existing = read_zone(spark, bronze_path, Z.BRONZE_SCHEMA).filter(F.col("event_date").isin(dates)).select(*COORDINATES)
+    fresh = recovered.join(existing, COORDINATES, "left_anti").select(recovered.columns)
     fresh.write.mode("append").partitionBy(*Z.BRONZE_PARTITIONS).parquet(bronze_path)
     return outcome
 
@@ -272,6 +275,18 @@ def gold_messages(gold: DataFrame) -> DataFrame:
     return gold.select("report_date", "currency", key.alias("message_key"), value.alias("value"))
 
 
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
+    """Send messages to a Kafka topic; sending again repeats the same keys, so a
+    compacted topic keeps one message each.  ``options`` go to the writer, such
+    as ``kafka.security.protocol``."""
+    if not servers:
+        raise ValueError("bootstrap servers are required")
+    if not topic:
+        raise ValueError("a topic is required")
+    out = messages.select(F.col("message_key").alias("key"), "value")
+    out.write.format("kafka").options(**(options or {})).option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+
+
 def publish_curated(messages: DataFrame, path: str, topic: str, jdbc_url: str | None = None, jdbc_table: str | None = None) -> None:
     """Publish messages to a topic folder (replacing that topic's previous
     set, so publishing again sends the same set), and optionally the rows to

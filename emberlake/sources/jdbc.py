@@ -26,6 +26,14 @@ CURSOR_SCHEMA = StructType(
 )
 
 
+def range_predicates(cursor: str, low: dt.datetime, high: dt.datetime, parts: int, with_low: bool = False) -> list[str]:
+    """SQL conditions that cut ``low < cursor <= high`` into ``parts`` ranges of
+    equal width; ``with_low`` takes in ``low`` itself."""
+    stamps = [f"TIMESTAMP '{low + (high - low) * i / parts:%Y-%m-%d %H:%M:%S.%f}'" for i in range(parts + 1)]
+    above = [">=" if with_low and not i else ">" for i in range(parts)]
+    return [f"{cursor} {above[i]} {stamps[i]} AND {cursor} <= {stamps[i + 1]}" for i in range(parts)]
+
+
 def read_jdbc_range(
     spark: SparkSession,
     url: str,
@@ -39,18 +47,15 @@ def read_jdbc_range(
     """Read ``after < cursor <= high`` from a JDBC table in parallel ranges.
 
     The cursor range is split into ``num_partitions`` predicates, one task
-    each; the database evaluates every range with its own index.
+    each; the database evaluates every range with its own index.  Without
+    ``after`` the ranges start at the least cursor value of the table.
     """
     props = dict(properties or {})
-    lo = after if after is not None else dt.datetime(1970, 1, 1)
-    step = (high - lo) / num_partitions
-    bounds = [lo + step * i for i in range(num_partitions)] + [high]
-    predicates = [
-        f"{cursor} > TIMESTAMP '{bounds[i]:%Y-%m-%d %H:%M:%S.%f}' AND {cursor} <= TIMESTAMP '{bounds[i + 1]:%Y-%m-%d %H:%M:%S.%f}'"
-        for i in range(num_partitions)
-    ]
-    if after is None:
-        predicates[0] = f"{cursor} <= TIMESTAMP '{bounds[1]:%Y-%m-%d %H:%M:%S.%f}'"
+    low = after
+    if low is None:
+        least = f"(SELECT min({cursor}) AS low FROM {table}) AS bounds"
+        low = spark.read.jdbc(url, least, properties=props).first()[0] or high
+    predicates = range_predicates(cursor, low, high, num_partitions, with_low=after is None)
     return spark.read.jdbc(url, table, predicates=predicates, properties=props)
 
 

@@ -314,3 +314,16 @@ def test_trailing_stats_across_chunks(spark):
             gm, gs = got[(s, k)]
             assert (gm is None) == (mean is None) and (gm is None or math.isclose(gm, mean, abs_tol=1e-9))
             assert (gs is None) == (sd is None) and (gs is None or math.isclose(gs, sd, abs_tol=1e-9))
+
+
+def test_partner_customer_match(spark):
+    emails = {e.strip(" ").lower() for (e,) in expected.rows("odd", "select email from '{dir}/crm_customers.parquet' where email is not null")}
+    want = collections.defaultdict(lambda: [0, 0, 0])
+    for r in source_jobs.partner_csv_ingest(spark, data_dir("odd")).collect():
+        email = (r.customer_email or "").strip(" ").lower()
+        found = email != "" and email in emails
+        counts = want[r.file_path.split("/")[1]]
+        counts[0] += 1
+        counts[1 if found else 2] += 1
+    got = {r.partner: [r.rows, r.matched_rows, r.unmatched_rows] for r in source_jobs.partner_customer_match(spark, data_dir("odd")).collect()}
+    assert want and got == want
