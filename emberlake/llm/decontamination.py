@@ -103,8 +103,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
     )
+    # The second key follows from the first; having it deals both sides out anew
+    # for this join alone, so adaptive execution can split the copies of one text.
+    part = F.pmod("text_key", F.lit(1024)).alias("part")
     windows = (
-        keyed.join(proposed, "text_key")
+        keyed.select("*", part).join(proposed.select("*", part), ["text_key", "part"])
         .select("doc_id", "text_key", _words("text").alias("words"), "windows")
         .select(
             "doc_id",
