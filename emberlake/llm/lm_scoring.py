@@ -5,29 +5,39 @@ predicts which word stands there.  The log-probabilities of all words of a
 document add up to its pseudo-log-likelihood: fluent text is predictable from
 both sides, word salad isn't.
 
-The most frequent words of the whole corpus have classes of their own, all
-others share classes by their last letters.  Training is data-parallel: every
+The network predicts a class.  The most frequent words of the whole corpus have
+classes of their own, all others share classes by their last letters.  A table
+counts every word of the corpus, and a word of a shared class also adds the
+log-probability of that word within its class: rare words cost more than common
+ones, and words the corpus never held cost most.
+
+Training is data-parallel: every
 task starts from the same weights, passes over all texts of its partition, and
 hands in one small set of weights; their mean, weighted by words, starts the next
 pass.  The means are formed in two steps on the executors, so one row reaches
 the driver however many tasks there were.
 
 Defined cases: null and blank texts have no words, a likelihood of 0 and no mean.
+Within its class every word counts ``UNSEEN`` more than it was met, and all words
+never met count as one more word.
 Repeated rows are scored each.  Without any words the model stays untrained.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.llm.words import slices
+from emberlake.llm.words import Texts, mix, slices
+from emberlake.session import run_folder
 
 CLASSES = 256
 ENDINGS = 64  #: classes shared by words outside the vocabulary
@@ -35,6 +45,7 @@ SIDE = 2  #: words seen on each side
 PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
 EDGE = CLASSES  #: stands before the first and after the last word
 BATCH = 2048  #: words at once; their scores fit a processor's cache
+UNSEEN = 0.5  #: how often a word that was never met counts as met
 
 
 @dataclass
@@ -68,15 +79,20 @@ class Network:
     def hidden(self, context: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.seen[i][context[i]] for i in range(len(PLACES))))
 
+    def scores(self, hidden: np.ndarray) -> np.ndarray:
+        out = hidden @ self.out
+        out += self.bias  # in place: a second array of this size costs more than the product
+        return out
+
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        scores = self.hidden(context) @ self.out + self.bias
+        scores = self.scores(self.hidden(context))
         chosen = scores[np.arange(len(target)), target]
         return chosen - np.log(np.exp(scores, out=scores).sum(1))
 
     def learn(self, context: np.ndarray, target: np.ndarray, squares: Network, rate: float) -> None:
         """One Adagrad step on a batch; ``squares`` sums squared gradients."""
         h = self.hidden(context)
-        p = h @ self.out + self.bias
+        p = self.scores(h)
         np.exp(p, out=p)
         p /= p.sum(1, keepdims=True)
         p[np.arange(len(target)), target] -= 1
@@ -108,10 +124,30 @@ class Classes(dict):
         return found
 
 
-def _positions(texts: list[str | None], classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@dataclass
+class Vocabulary:
+    """The words of a corpus; iterates over those with classes of their own."""
+
+    frequent: list[str]
+    counts: DataFrame  #: (key, word, n) of every word
+    unseen: np.ndarray  #: per class the log-probability of a word never met
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.frequent)
+
+
+def _split(column: pa.Array) -> list[list[str]]:
+    return [(t or "").lower().split() for t in column.to_pylist()]
+
+
+def _keys(words: Iterable[str]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return Texts(pa.RecordBatch.from_arrays([pa.array([" ".join(words)])], ["text"]), "text").word_hashes().view(np.int64)
+
+
+def _positions(split: list[list[str]], classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbours and class of every word, and the word count per text."""
     edge = [np.full(SIDE, EDGE, np.int64)]
-    split = [(t or "").lower().split() for t in texts]
     counts = np.array([len(w) for w in split], np.int64)
     parts = [np.fromiter(map(classes.__getitem__, w), np.int64, len(w)) for w in split]
     ids = np.concatenate([x for p in parts for x in (edge[0], p)] + edge)
@@ -124,7 +160,7 @@ def _train(network: Network, vocabulary: list[str], rate: float):
         own, classes, words = network.unpack(np.frombuffer(network.pack(), np.float32)), Classes(vocabulary), 0
         squares = Network(np.zeros_like(own.seen), np.zeros_like(own.out), np.zeros_like(own.bias))
         for batch in slices(batches, "text"):
-            context, target, _ = _positions(batch.column("text").to_pylist(), classes)
+            context, target, _ = _positions(_split(batch.column("text")), classes)
             for i in range(0, len(target), BATCH):
                 own.learn(context[:, i : i + BATCH], target[i : i + BATCH], squares, rate)
             words += len(target)
@@ -146,50 +182,93 @@ def _mean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([mean])], ["words", "weights"])
 
 
-def frequent_words(docs: DataFrame) -> list[str]:
-    """The words of the whole corpus that get classes of their own."""
-    words = docs.select(F.explode_outer(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
-    counts = words.groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(CLASSES - ENDINGS).collect()]
+def _count(batches: Iterable[pa.RecordBatch], most_held: int = 300_000) -> Iterator[pa.RecordBatch]:
+    """Words with their counts; a word may come several times."""
+    met: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        columns = [pa.array(_keys(met)), pa.array(list(met), pa.string()), pa.array(list(met.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["key", "word", "n"])
+
+    for batch in slices(batches, "text"):
+        for words in _split(batch.column("text")):
+            met.update(words)
+        if len(met) > most_held:
+            yield counted()
+            met.clear()
+    if met:
+        yield counted()
+
+
+def count_words(docs: DataFrame) -> Vocabulary:
+    """Count every word of ``docs`` into a table in a run folder."""
+    path, kind = run_folder(docs.sparkSession, "word-counts"), "key long, word string, n long"
+    docs.select(F.col("text").cast("string")).mapInArrow(_count, kind).groupBy("key", "word").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = docs.sparkSession.read.schema(kind).parquet(path)
+    frequent = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(CLASSES - ENDINGS).collect()]
+    ending = F.crc32(F.encode(F.right("word", F.lit(2)), "UTF-8")) % ENDINGS
+    shared = counts.filter(~F.col("word").isin(frequent)).groupBy(ending.alias("ending"))
+    total = np.full(CLASSES, UNSEEN)
+    for row in shared.agg(F.sum(F.col("n") + UNSEEN).alias("total")).collect():
+        total[CLASSES - ENDINGS + row.ending] += row.total
+    return Vocabulary(frequent, counts, np.where(np.arange(CLASSES) < CLASSES - ENDINGS, 0, np.log(UNSEEN / total)))
 
 
-def train_language_model(docs: DataFrame, passes: int = 1, rate: float = 0.1) -> tuple[Network, list[str]]:
+def train_language_model(docs: DataFrame, passes: int = 1, rate: float = 0.1) -> tuple[Network, Vocabulary]:
     """Train on every text of ``docs``; returns the network and its vocabulary."""
     texts = docs.select(F.col("text").cast("string"))
-    vocabulary, network = frequent_words(texts), Network.new()
+    vocabulary, network = count_words(texts), Network.new()
     groups = int(texts.rdd.getNumPartitions() ** 0.5) + 1
     for _ in range(passes):
         kind = "words long, weights binary"
-        means = texts.mapInArrow(_train(network, vocabulary, rate), kind).repartition(groups).mapInArrow(_mean, kind)
+        means = texts.mapInArrow(_train(network, vocabulary.frequent, rate), kind).repartition(groups).mapInArrow(_mean, kind)
         found = means.repartition(1).mapInArrow(_mean, kind).collect()
         if found:
             network = network.unpack(np.frombuffer(found[0].weights, np.float32))
     return network, vocabulary
 
 
-def score_fluency(docs: DataFrame, network: Network, vocabulary: list[str]) -> DataFrame:
+def score_fluency(docs: DataFrame, network: Network, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) of every row."""
+    frequent, unseen = vocabulary.frequent, vocabulary.unseen
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = Classes(vocabulary)
+        """Each text as if the corpus had none of its words in shared classes,
+        followed by those words, which the table of counts then makes likelier."""
+        classes, row = Classes(frequent), TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
-            context, target, counts = _positions(batch.column("text").to_pylist(), classes)
+            split = _split(batch.column("text"))
+            context, target, counts = _positions(split, classes)
             found = [
                 network.log_probabilities(context[:, i : i + BATCH], target[i : i + BATCH])
                 for i in range(0, len(target), BATCH)
             ]
-            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([*found, []]), dtype=np.float64)])
+            sums = np.concatenate([[0.0], np.cumsum(np.concatenate([*found, []]) + unseen[target], dtype=np.float64)])
             ends = np.cumsum(counts)
-            likelihood = sums[ends] - sums[ends - counts]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(counts),
-                    pa.array(likelihood),
-                    pa.array(likelihood / np.maximum(counts, 1), mask=counts == 0),
-                ],
-                ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"],
-            )
-
-    schema = "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+            rows = np.arange(row, row + len(counts))
+            row += len(counts)
+            # A text's own row has no word; its key only spreads such rows over the tasks.
+            columns = [rows, mix(rows.view(np.uint64)).view(np.int64), np.zeros(len(rows), np.int64)]
+            columns = [*map(pa.array, columns), batch.column("doc_id"), pa.array(counts), pa.array(sums[ends] - sums[ends - counts])]
+            yield pa.RecordBatch.from_arrays(columns, names)
+            rare = np.flatnonzero(target >= CLASSES - ENDINGS)
+            if len(rare):
+                key, owner = _keys(w for words in split for w in words)[rare], np.repeat(rows, counts)[rare]
+                order = np.argsort(pair := key ^ mix(owner.view(np.uint64)).view(np.int64))
+                key, owner, pair = key[order], owner[order], pair[order]
+                first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
+                columns = [owner[first], key[first], np.diff(np.r_[first, len(key)])]
+                empty = [pa.nulls(len(first), t) for t in (pa.int64(), pa.int64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *empty], names)
+
+    names = ["row", "key", "times", "doc_id", "n_words", "likelihood"]
+    parts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "row long, key long, times long, doc_id long, n_words long, likelihood double"
+    )
+    gains = vocabulary.counts.select("key", F.log((F.col("n") + UNSEEN) / UNSEEN).alias("gain"))
+    likelihood = F.coalesce("likelihood", F.lit(0.0)) + F.col("times") * F.coalesce("gain", F.lit(0.0))
+    whole = parts.join(gains, "key", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"), F.sum(likelihood).alias("log_likelihood")
+    )
+    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    return whole.select("doc_id", "n_words", "log_likelihood", mean.alias("mean_log_likelihood"))

@@ -26,6 +26,18 @@ def test_held_out_text_is_likelier_than_its_shuffle(spark, rng, vocabulary):
     assert np.mean([scores[i] > scores[100 + i] for i in range(60)]) > 0.95
 
 
+def test_rare_words_differ_within_their_class(spark, rng):
+    """Made-up words that all end alike, so that the network can't tell them apart."""
+    common = [f"w{i}" for i in range(CLASSES)]
+    texts = [" ".join([*rng.sample(common, 200), *["oftenish"] * 20, *["seldomish"] * (i % 10 == 0)]) for i in range(50)]
+    model = train_language_model(spark.createDataFrame(list(enumerate(texts + common * 30)), SCHEMA))
+    assert "seldomish" not in set(model[1])
+    rows = [(i, f"w1 w2 {w} w3 w4") for i, w in enumerate(["seldomish", "neverish", "otherish"])]
+    seldom, never, other = (r.log_likelihood for r in score_fluency(spark.createDataFrame(rows, SCHEMA), *model).orderBy("doc_id").collect())
+    # Met 5 times and never: (5 + 0.5) / 0.5 times as likely.
+    assert abs(seldom - never - np.log(11)) < 1e-6 and abs(never - other) < 1e-6
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "x"), (2, " ", "x"), (3, "one", "x"), (3, "one", "x"), (None, "long " * 9000, None)]
     df = spark.createDataFrame(rows, SCHEMA + ", n_words string")
