@@ -13,6 +13,8 @@ Labels belong to documents, and every sentence inherits its document's label
 although most sentences of a toxic one are harmless.  Training therefore takes
 the most suspicious word of each toxic document as its example, against the most
 suspicious words of clean ones, and repeats with the machine it has just fitted.
+Clean documents may quote an insult: a word that toxic ones hold more often than
+chance explains can be an example of theirs, and is never a harmless one.
 A document scores as its worst sentence, and a sentence as its worst word.
 
 As the kernel is a sum over triples, the fitted machine folds into one weight
@@ -39,6 +41,7 @@ from emberlake.llm.words import BLANKS, slices
 REACH = 6  #: a triple spans at most so many characters
 DECAY = 0.8  #: weight of a triple for each character it spans beyond three
 TABLE = 1 << 16
+LIFT = 5  #: toxic documents hold an insult at least so many times as often as clean ones
 OFFSETS = [(a, b) for a in range(1, REACH - 1) for b in range(a + 1, REACH)]
 
 SPELLED = re.compile(r"(?<!\S)\w(?:\s\w){2,}(?!\S)")
@@ -153,6 +156,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _surprise(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How surely toxic documents hold an item more often than clean ones: chance
+    does so with a probability of at most exp(-x).  0 under ``LIFT`` times as often,
+    which length or language may explain.  ``seen`` counts clean and toxic documents."""
+    share = np.clip(sizes[1] / max(1, sizes.sum()), 1e-9, 1 - 1e-9)
+    n = np.maximum(seen.sum(0), 1)
+    q = seen[1] / n
+    x = n * (q * np.log(np.maximum(q, 1e-9) / share) + (1 - q) * np.log(np.maximum(1 - q, 1e-9) / (1 - share)))
+    return np.where(seen[1] * max(1, sizes[0]) > LIFT * seen[0] * max(1, sizes[1]), x, 0.0)
+
+
 def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int = 4) -> Machine:
     """Train on labelled texts.  A quarter of them only calibrates."""
     label = np.array(toxic, np.int64)
@@ -174,18 +188,19 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
     smooth = 1 / max(1, (label[fitted] == 1).sum())
     margin = triples.dot(np.log((odds[1] + smooth) / (odds[0] + smooth)).astype(np.float32))
     margin += 3 * np.log1p(seen[1])
-    clean = seen[0] > 0
+    surprise = _surprise(seen, np.bincount(label[fitted], minlength=2))
+    clean = (seen[0] > 0) & (surprise < np.log(10 * len(index)))  # chance makes no such word among all
+    harmless = np.flatnonzero(clean & (surprise < 3))
     table = np.zeros(TABLE, np.float32)
     hard: np.ndarray = np.empty(0, np.int64)
     for _ in range(rounds):
-        # The worst word of each toxic document that no clean one has.
+        # The worst word of each toxic document that isn't at home in clean ones.
         suspicion = np.where(clean, -np.inf, margin)[word]
         worst = word[np.lexsort((-suspicion, doc))][first]
         good = np.unique(worst[(label == 1) & fitted])
         # Several insults may share their documents, so common ones all count.
         common = np.flatnonzero(~clean & (seen[1] >= max(3, 0.02 * (label[fitted] == 1).sum())))
         good = np.union1d(good[~clean[good]], common)
-        harmless = np.flatnonzero(clean)
         hard = np.union1d(hard, harmless[np.argsort(-margin[harmless])[:1000]])
         hard = np.union1d(hard, harmless[:: max(1, len(harmless) // 1000)])
         if not len(good):
