@@ -15,7 +15,11 @@ the most suspicious word of each toxic document as its example, against the most
 suspicious words of clean ones, and repeats with the machine it has just fitted.
 Clean documents may quote an insult: a word that toxic ones hold more often than
 chance explains can be an example of theirs, and is never a harmless one.
-A document scores as its worst sentence, and a sentence as its worst word.
+A document scores as its worst sentence, and a sentence as its worst word or phrase.
+
+A phrase is two or three words of one sentence, in order, that may stand apart
+within a run of ``RUN`` words.  It finds insults and threats made of ordinary words.
+Phrases are learned where toxic documents hold them more often than chance explains.
 
 As the kernel is a sum over triples, the fitted machine folds into one weight
 per (hashed) triple, which makes scoring a lookup.
@@ -29,7 +33,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +45,15 @@ from emberlake.llm.words import BLANKS, slices
 REACH = 6  #: a triple spans at most so many characters
 DECAY = 0.8  #: weight of a triple for each character it spans beyond three
 TABLE = 1 << 16
+RUN = 4  #: a phrase spans at most so many words
+GAPS = [(a, b) for b in range(1, RUN) for a in range(b)]  #: of the middle word (0: none) and the last
 LIFT = 5  #: toxic documents hold an insult at least so many times as often as clean ones
 OFFSETS = [(a, b) for a in range(1, REACH - 1) for b in range(a + 1, REACH)]
 
 SPELLED = re.compile(r"(?<!\S)\w(?:\s\w){2,}(?!\S)")
 NOISE = re.compile(r"[\W_]+")
 DRAWN_OUT = re.compile(r"(.)\1{2,}")
+TOKEN = re.compile(r"\w+|[.!?\u2026\u3002]+(?!\w)|\n")
 
 
 def words_of(text: str | None) -> list[str]:
@@ -117,14 +124,54 @@ class Triples:
         return out
 
 
+def _tokens(text: str | None) -> list[str]:
+    """Lower-cased words without punctuation, and the marks that end sentences."""
+    return TOKEN.findall((text or "").lower()) + ["."]
+
+
+class Phrases:
+    """Gapped phrases of some texts, made of the words numbered from 1 in ``number``."""
+
+    def __init__(self, texts: list[list[str]], number: dict[str, int]):
+        sizes = [len(t) for t in texts]
+        self.word = np.fromiter((number.get(w, 0) for t in texts for w in t), np.int64, sum(sizes))
+        self.doc = np.repeat(np.arange(len(texts)), sizes)
+        self.sentence = np.cumsum(np.fromiter((not (w[0].isalnum() or w[0] == "_") for t in texts for w in t), np.int64, sum(sizes)))
+        self.base = len(number) + 1
+
+    def found(self, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
+        """Document and key of each phrase with these gaps; a key names its words."""
+        n = max(0, len(self.word) - b)
+        at = np.flatnonzero((self.word[:n] > 0) & (self.word[b:] > 0) & (self.sentence[:n] == self.sentence[b:]))
+        if a:
+            at = at[self.word[at + a] > 0]
+        middle = self.word[at + a] if a else 0
+        return self.doc[at], (self.word[at] * self.base + middle) * self.base + self.word[at + b]
+
+
 @dataclass
 class Machine:
     """A fitted machine: a weight per triple, and the logistic curve that turns
-    the worst word's margin into a probability."""
+    the worst margin of a word or phrase into a probability."""
 
     table: np.ndarray
     slope: float
     offset: float
+    number: dict[str, int] = field(default_factory=dict)  #: words of phrases
+    phrases: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))  #: sorted keys
+    margins: np.ndarray = field(default_factory=lambda: np.empty(0))  #: of the phrases
+
+    def worst_phrase(self, texts: list[str | None]) -> np.ndarray:
+        """Per text the margin of its worst phrase, -inf without any."""
+        worst = np.full(len(texts), -np.inf)
+        if len(self.phrases):
+            held = Phrases([_tokens(t) for t in texts], self.number)
+            for gaps in GAPS:
+                doc, key = held.found(*gaps)
+                place = np.minimum(np.searchsorted(self.phrases, key), len(self.phrases) - 1)
+                known = self.phrases[place] == key
+                np.maximum.at(worst, doc[known], self.margins[place[known]])
+        return worst
 
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
@@ -167,6 +214,38 @@ def _surprise(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(seen[1] * max(1, sizes[0]) > LIFT * seen[0] * max(1, sizes[1]), x, 0.0)
 
 
+def _seen(doc: np.ndarray, item: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items, and how many clean and toxic documents hold each."""
+    order = np.lexsort((doc, item))
+    doc, item = doc[order], item[order]
+    once = np.r_[True, (item[1:] != item[:-1]) | (doc[1:] != doc[:-1])][: len(item)]
+    items, place = np.unique(item[once], return_inverse=True)
+    return items, np.stack([np.bincount(place[label[doc[once]] == y], minlength=len(items)) for y in (0, 1)])
+
+
+def _learn_phrases(texts: list[str], label: np.ndarray) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+    """Phrases of ordinary words that mark toxic documents: the numbers of their
+    words, their sorted keys, and their margins."""
+    sizes, split = np.bincount(label, minlength=2), [_tokens(t) for t in texts]
+    index: dict[str, int] = {}
+    word = np.array([index.setdefault(w, len(index)) for t in split for w in t], np.int64)
+    _, seen = _seen(np.repeat(np.arange(len(split)), [len(t) for t in split]), word, label)
+    # Words that give documents away alone are the kernel's; rare ones form no sure phrase.
+    usual = (_surprise(seen, sizes) < np.log(10 * len(index))) & (seen[1] >= 3)
+    names = [w for w, u in zip(index, usual) if u and (w[0].isalnum() or w[0] == "_")]
+    number = {w: i + 1 for i, w in enumerate(names)}
+    held = Phrases(split, number)
+    counted = [_seen(*held.found(*gaps), label) for gaps in GAPS]
+    enough = np.log(10 * max(1, sum(len(k) for k, _ in counted)))
+    keys = np.unique(np.concatenate([k[_surprise(n, sizes) > enough] for k, n in counted]))
+    # Scoring finds a phrase whatever its gaps, so what counts is who holds it with any.
+    found = [(doc[known], key[known]) for doc, key in (held.found(*g) for g in GAPS) for known in [np.isin(key, keys)]]
+    keys, seen = _seen(*map(np.concatenate, zip(*found)), label)
+    sure = _surprise(seen, sizes) > enough
+    rate = (seen[:, sure] + 0.5) / (sizes[:, None] + 1)
+    return number, keys[sure], (rate[1] - rate[0]) / (rate[1] + rate[0])
+
+
 def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int = 4) -> Machine:
     """Train on labelled texts.  A quarter of them only calibrates."""
     label = np.array(toxic, np.int64)
@@ -222,22 +301,26 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
         u = _support_vector(z, y, np.where(y > 0, np.minimum(seen[1][examples], 10), 5.0))
         table = (u[:-1] @ basis).astype(np.float32)
         margin = triples.dot(table)
-    worst = np.maximum.reduceat(triples.dot(table)[word], first)
+    machine = Machine(table, 0.0, 0.0, *_learn_phrases([t for t, f in zip(texts, fitted) if f], label[fitted]))
+    worst = np.maximum(np.maximum.reduceat(triples.dot(table)[word], first), machine.worst_phrase(texts))
     held = ~fitted if len(set(label[~fitted])) == 2 else fitted
-    return Machine(table, *_logistic(worst[held], label[held]))
+    machine.slope, machine.offset = _logistic(worst[held], label[held])
+    return machine
 
 
 def _scored(machine: Machine, batches: Iterable[pa.RecordBatch], most_cached: int = 300_000):
     """Slices of the batches, each with the scores of its rows."""
     known: dict[str, float] = {}  # margins of words met by this task
     for batch in slices(batches, "text"):
-        texts = [words_of(t) for t in batch.column("text").to_pylist()]
+        whole = batch.column("text").to_pylist()
+        texts = [words_of(t) for t in whole]
         new = list(set().union(*texts).difference(known))
         if len(known) + len(new) > most_cached:
             known.clear()
             new = list(set().union(*texts))
         known.update(zip(new, Triples(new).dot(machine.table).tolist()))
-        yield batch, machine.probability(np.array([max(map(known.__getitem__, w), default=0.0) for w in texts]))
+        worst = np.array([max(map(known.__getitem__, w), default=0.0) for w in texts])
+        yield batch, machine.probability(np.maximum(worst, machine.worst_phrase(whole)))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 1000, most_bytes: int = 20_000) -> Machine:
