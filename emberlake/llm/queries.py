@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.llm.completion_packing import pack_by_completion
 from emberlake.llm.decontamination import find_leaks
+from emberlake.llm.divergence import source_divergence
 from emberlake.llm.lm_scoring import score_fluency, train_language_model
 from emberlake.llm.packing import pack_documents
 from emberlake.llm.quality_ledger import fails, quality_ledger
@@ -15,6 +17,7 @@ from emberlake.llm.simhash_dedup import near_duplicate_groups
 from emberlake.llm.substring_dedup import remove_repeated_passages
 from emberlake.llm.token_files import read_token_index, write_token_files
 from emberlake.llm.toxicity import score_toxicity, train_toxicity
+from emberlake.llm.vector_clusters import cluster_vectors
 from emberlake.session import run_folder
 from emberlake.sources.tables import read_table
 
@@ -96,3 +99,18 @@ def fluency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-log-likelihood of each document under a model of all of them."""
     docs = read_table(spark, tables_dir, "documents")
     return score_fluency(docs, *train_language_model(docs))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding after three rounds with 16 centroids."""
+    return cluster_vectors(read_table(spark, tables_dir, "embeddings"), clusters=16, rounds=3)
+
+
+def densest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences of 2048 tokens as can be found."""
+    return pack_by_completion(read_table(spark, tables_dir, "documents"), capacity=2048, end_id=0)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
