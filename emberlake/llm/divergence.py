@@ -27,12 +27,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.session import run_folder
 
-UNIT = 1_000_000_000
 BLOCK_TERMS = 4096
 TILE_SOURCES = 64
 PIECE = 1 << 20  #: bytes of a text that are split at once
@@ -53,21 +53,19 @@ def text_terms(text: str) -> Iterator[list[bytes]]:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per source and term how often it occurs and in how many documents.  A null
-    term stands for the source itself."""
+    """Per source and term how often it occurs and in how many documents."""
     times: dict[tuple, Counter] = defaultdict(Counter)
     documents: dict[tuple, Counter] = defaultdict(Counter)
 
     def counted() -> Iterator[pa.RecordBatch]:
         for (lang, source), n in times.items():
-            terms = [None, *n]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([lang] * len(terms)),
-                    pa.array([source] * len(terms)),
-                    pa.array(terms, pa.binary()).cast(pa.string()),
-                    pa.array([0, *n.values()], pa.int64()),
-                    pa.array([0, *map(documents[lang, source].__getitem__, n)], pa.int64()),
+                    pa.array([lang] * len(n), pa.string()),
+                    pa.array([source] * len(n), pa.string()),
+                    pa.array(list(n), pa.binary()).cast(pa.string()),
+                    pa.array(list(n.values()), pa.int64()),
+                    pa.array(list(map(documents[lang, source].__getitem__, n)), pa.int64()),
                 ],
                 ["lang", "source", "term", "n", "docs"],
             )
@@ -86,15 +84,18 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def share(count: Column, total: Column, terms: Column) -> Column:
-    """Smoothed share of a count in whole billionths, at least 1."""
-    above = (count + 2).cast("decimal(19,0)") * F.lit(UNIT).cast("decimal(10,0)")
-    below = F.nullif((total + 2 * terms).cast("decimal(19,0)"), F.lit(0).cast("decimal(19,0)"))
-    return 1 + F.coalesce(F.call_function("div", above, below), F.lit(0))
+def share(count: np.ndarray, total: int, terms: int) -> np.ndarray:
+    """Smoothed shares of counts in whole billionths, at least 1: a long division
+    by three decimals at a time, so nothing outgrows 64 bits."""
+    whole, rest, below = 0, count + 2, max(1, total + 2 * terms)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, below)
+        whole = whole * 1000 + digits
+    return whole + 1
 
 
-def difference(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), p + q)
+def difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
 
 
 class Quadtree:
@@ -142,39 +143,56 @@ def compare_rows(shares: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np
         p, q = shares[a, c], shares[b, c]
         pair = a * rows + b
         columns += np.bincount(pair, minlength=rows * rows)
-        total += np.bincount(pair, (p - q) ** 2 // (p + q), rows * rows)  # sums stay below 2**53
+        total += np.bincount(pair, difference(p, q), rows * rows)  # sums stay below 2**53
     return columns.astype(np.int64).reshape(rows, rows), total.astype(np.int64).reshape(rows, rows)
 
 
-PAIRS = "lang string, source string, item string, filled long, value long, empty_price long"
-
-
-def _compare_block(key: tuple, table: pa.Table) -> pa.Table:
-    """Pairs of sources over one block of terms.  Rows without a term name the
-    sources and their share of a term that they lack."""
-    lang, _, low, high = (k.as_py() for k in key)
-    heads = table.filter(pa.compute.is_null(table.column("term")))
-    cells = table.filter(pa.compute.is_valid(table.column("term")))
-    names, tile = heads.column("source").to_pylist(), heads.column("tile").to_numpy()
-    empty = heads.column("p").to_numpy()
-    place = {s: i for i, s in enumerate(names)}
-    terms = cells.column("term").combine_chunks().dictionary_encode()
-    terms = terms.combine_chunks() if isinstance(terms, pa.ChunkedArray) else terms
-    row = np.fromiter(map(place.__getitem__, cells.column("source").to_pylist()), np.int64, cells.num_rows)
-    column = terms.indices.to_numpy().astype(np.int64)
-    shares = np.repeat(empty[:, None], len(terms.dictionary), 1)
-    filled = np.zeros(shares.shape, bool)
-    shares[row, column], filled[row, column] = cells.column("p").to_numpy(), True
-    columns, total = compare_rows(shares, filled)
-    a, b = np.triu_indices(len(names), 1)
-    here = (np.minimum(tile[a], tile[b]) == low) & (np.maximum(tile[a], tile[b]) == high)
-    a, b = a[here], b[here]
-    price = (empty[a] - empty[b]) ** 2 // (empty[a] + empty[b])
-    names = np.array(names, object)
-    both = [np.concatenate(x) for x in ((names[a], names[b]), (names[b], names[a]), *([v, v] for v in (columns[a, b], total[a, b], price)))]
-    kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-    arrays = [pa.array([lang] * len(both[0]), pa.string()), *(pa.array(v, k) for v, k in zip(both, kinds))]
-    return pa.Table.from_arrays(arrays, [c.split()[0] for c in PAIRS.split(", ")])
+FOUND = "lang string, source string, part string, item string, filled long, value long, empty_price long"
+
+
+def _compare_block(top_terms: int):
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        """Sources of two tiles over one block of terms.  Rows without a term name the
+        sources and the sizes that shares depend on."""
+        lang, _, low, high = (k.as_py() for k in key)
+        heads = table.filter(pc.is_null(table.column("term"))).sort_by("source").to_pylist()
+        cells = table.filter(pc.is_valid(table.column("term")))
+        names, tile = [h["source"] for h in heads], np.array([h["tile"] for h in heads])
+        place, kept = {s: i for i, s in enumerate(names)}, heads[0]["terms"]
+        terms = cells.column("term").combine_chunks().dictionary_encode()
+        row = np.fromiter(map(place.__getitem__, cells.column("source").to_pylist()), np.int64, cells.num_rows)
+        column = terms.indices.to_numpy().astype(np.int64)
+        counts = np.zeros((len(names), len(terms.dictionary)), np.int64)
+        counts[row, column] = cells.column("n").to_numpy()
+        shares = np.stack([share(c, h["total"], kept) for c, h in zip(counts, heads)])
+        empty = np.array([share(np.int64(0), h["total"], kept) for h in heads])
+        filled, total = compare_rows(shares, counts > 0)
+        a, b = np.triu_indices(len(names), 1)
+        here = (np.minimum(tile[a], tile[b]) == low) & (np.maximum(tile[a], tile[b]) == high)
+        a, b = a[here], b[here]
+        names = np.array(names, object)
+        price = difference(empty[a], empty[b])
+        found = [(names[i], "pair", names[j], filled[a, b], total[a, b], price) for i, j in ((a, b), (b, a))]
+        if low == high and len(column):
+            # Terms that a source uses more than its language: the first of each source.
+            whole = np.zeros(counts.shape[1], np.int64)
+            whole[column] = cells.column("lang_n").to_numpy()
+            whole = share(whole, heads[0]["lang_total"], kept)
+            words = np.array(terms.dictionary.to_pylist(), object)
+            for i, name in enumerate(names):
+                more = np.flatnonzero((counts[i] > 0) & (shares[i] > whole))
+                value = difference(shares[i, more], whole[more])
+                if len(more) > top_terms:
+                    least = np.partition(value, -top_terms)[-top_terms]
+                    more, value = more[value >= least], value[value >= least]
+                none = np.zeros(len(more), np.int64)
+                found.append((np.full(len(more), name, object), "term", words[more], none, value, none))
+        columns = [np.concatenate(c) for c in zip(*((s, np.full(len(s), part, object), *rest) for s, part, *rest in found))]
+        kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        arrays = [pa.array([lang] * len(columns[0]), pa.string()), *(pa.array(c, k) for c, k in zip(columns, kinds))]
+        return pa.Table.from_arrays(arrays, [c.split()[0] for c in FOUND.split(", ")])
+
+    return run
 
 
 def source_divergence(docs: DataFrame, least_docs: int = 10, top_terms: int = 10) -> DataFrame:
@@ -189,42 +207,43 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top_terms: int = 10
 
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = texts.mapInArrow(_count, "lang string, source string, term string, n long, docs long")
-    counts = stored(counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "counts")
-    kept = counts.filter("term IS NOT NULL").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    kept = kept.filter(F.col("docs") >= least_docs).drop("docs")
-    cells = stored(counts.drop("docs").join(kept, ["lang", "term"]), "cells")
+    # Dealt by term once: the counts of a term and its total over all sources both come from there.
+    counts = counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    of_term = Window.partitionBy("lang", "term")
+    cells = counts.select(
+        "lang", "source", "term", "n",
+        F.sum("n").over(of_term).alias("lang_n"),
+        F.sum("docs").over(of_term).alias("docs"),
+        (F.col("source") == F.max("source").over(of_term)).alias("last"),  # one row a term
+    )
+    cells = stored(cells.filter(F.col("docs") >= least_docs).drop("docs"), "cells")
 
     # One row a source, with the sizes that its shares and those of its language need.
-    totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    distinct_terms = cells.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n"))
-    langs = distinct_terms.groupBy("lang").agg(F.count("term").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    sources = counts.filter("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-    sources = sources.join(counts.filter("term IS NULL").groupBy("lang").agg(F.count("source").alias("sources")), "lang")
-    sources = stored(sources.fillna(0, ["total", "terms", "lang_total"]), "sources")
-
-    shares = cells.join(sources, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("total"), F.col("terms")))
-    shares = shares.withColumn("q", share(F.col("lang_n"), F.col("lang_total"), F.col("terms")))
-    value = [F.desc("value"), F.asc("item")]
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(*value))
-    columns = ["lang", "source", "part", "item", "value", "rank"]
-    typical = shares.filter("p > q").select("lang", "source", F.col("term").alias("item"), difference(F.col("p"), F.col("q")).alias("value"))
-    typical = typical.withColumn("rank", rank).filter(F.col("rank") <= top_terms).withColumn("part", F.lit("term"))
-
-    blocks = F.ceil(F.greatest("terms", F.lit(1)) / BLOCK_TERMS)
-    tiles = F.ceil(F.col("sources") / TILE_SOURCES)
-    tile = F.pmod(F.xxhash64("source"), tiles)
-    heads = sources.select(
-        "lang", "source", F.lit(None).cast("string").alias("term"), share(F.lit(0), F.col("total"), F.col("terms")).alias("p"),
-        tile.alias("tile"), tiles.alias("tiles"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+    sources = texts.select("lang", "source").distinct()
+    totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count_if("last").alias("terms"))
+    terms = totals.groupBy("lang").agg(F.sum("terms").alias("terms"), F.sum("total").alias("lang_total"))
+    totals = totals.drop("terms")
+    sources = sources.join(sources.groupBy("lang").agg(F.count("source").alias("sources")), "lang")
+    sources = sources.join(totals, ["lang", "source"], "left").join(terms, "lang", "left").fillna(0, ["total", "terms", "lang_total"])
+    blocks, tiles = F.ceil(F.greatest("terms", F.lit(1)) / BLOCK_TERMS), F.ceil(F.col("sources") / TILE_SOURCES)
+    sources = stored(sources.withColumns({"blocks": blocks, "tiles": tiles, "tile": F.pmod(F.xxhash64("source"), tiles)}), "sources")
+
+    sizes = ["total", "terms", "lang_total"]
+    heads = sources.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = cells.join(sources.select("lang", "source", "blocks", "tiles", "tile"), ["lang", "source"])
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("term"), "blocks")).unionByName(heads.drop("sources"), allowMissingColumns=True)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    dealt = dealt.select(
+        "lang", "block", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+        "source", "tile", "term", "n", "lang_n", *sizes,
+    )
+    found = dealt.groupBy("lang", "block", "low", "high").applyInArrow(_compare_block(top_terms), FOUND)
+    found = found.groupBy("lang", "source", "part", "item").agg(
+        F.sum("filled").alias("filled"), F.sum("value").alias("value"), F.max("empty_price").alias("price")
     )
-    rows = shares.select(
-        "lang", "source", "term", "p", tile.alias("tile"), tiles.alias("tiles"), F.pmod(F.xxhash64("term"), blocks).alias("block")
-    ).unionByName(heads)
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    rows = rows.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other")).drop("other", "tiles")
-    pairs = rows.groupBy("lang", "block", "low", "high").applyInArrow(_compare_block, PAIRS).groupBy("lang", "source", "item")
-    pairs = pairs.agg(F.sum("filled").alias("filled"), F.sum("value").alias("value"), F.max("empty_price").alias("price"))
-    pairs = pairs.join(sources.select("lang", "source", "terms"), ["lang", "source"])
-    pairs = pairs.withColumn("value", F.col("value") + (F.col("terms") - F.col("filled")) * F.col("price"))
-    pairs = pairs.withColumn("rank", rank).withColumn("part", F.lit("pair"))
-    return pairs.select(columns).unionByName(typical.select(columns))
+    # Terms that neither source of a pair has cost the same each.
+    empty = F.when(F.col("part") == "pair", (F.col("terms") - F.col("filled")) * F.col("price")).otherwise(0)
+    found = found.join(sources.select("lang", "source", "terms"), ["lang", "source"]).withColumn("value", F.col("value") + empty)
+    rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), F.asc("item")))
+    ranked = found.select("lang", "source", "part", "item", "value", rank.alias("rank"))
+    return ranked.filter((F.col("part") == "pair") | (F.col("rank") <= top_terms))
