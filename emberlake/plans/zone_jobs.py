@@ -25,9 +25,9 @@ from emberlake.operators.silver import (
     silver_zone_rows,
     with_payload_map,
 )
-from emberlake.session import run_folder, prepare_session
+from emberlake.session import prepare_session, run_folder, shared_root
 from emberlake.sinks import layouts as Z
-from emberlake.sinks.zones import read_zone, replace_dates, write_partitioned
+from emberlake.sinks.zones import prepare_writes, read_parquet_if_exists, read_zone, replace_dates, write_partitioned
 from emberlake.sources.tables import read_log_table
 
 
@@ -160,11 +160,12 @@ def late_data_gold_reconcile(spark: SparkSession, tables_dir: str, since: str =
 
 
 def replay_dead_letters(
-    spark: SparkSession, dead: DataFrame, bronze_path: str, contract: E.EnvelopeContract
+    spark: SparkSession, dead: DataFrame, bronze_path: str, contract: E.EnvelopeContract, archive_path: str | None = None
 ) -> DataFrame:
     """Re-validate dead letters under ``contract``; append the now-valid ones
-    to bronze unless bronze already holds their coordinates.  Returns one row
-    per dead letter: coordinates, recovered flag and new error code."""
+    to bronze unless bronze, or the archive that retention moved rows to, already
+    holds their coordinates.  Returns one row per dead letter: coordinates,
+    recovered flag and new error code."""
     classified = classify_records(dead, contract=contract)
     outcome = distinct_coordinates(
         classified.select(*COORDINATES, (F.col("outcome") == "accepted").alias("recovered"), "error_code")
@@ -174,6 +175,9 @@ def replay_dead_letters(
     # recovered rows can hold copies of them.
     dates = [r[0] for r in recovered.select("event_date").distinct().collect()]
     existing = read_zone(spark, bronze_path, Z.BRONZE_SCHEMA).filter(F.col("event_date").isin(dates)).select(*COORDINATES)
+    archived = read_parquet_if_exists(spark, archive_path) if archive_path else None
+    if archived is not None:
+        existing = existing.union(archived.filter(F.col("event_date").isin(dates)).select(*COORDINATES))
     fresh = recovered.join(existing, COORDINATES, "left_anti").select(recovered.columns)
     fresh.write.mode("append").partitionBy(*Z.BRONZE_PARTITIONS).parquet(bronze_path)
     return outcome
@@ -487,6 +491,8 @@ def apply_retention(
     """
     from emberlake.operators.log_reports import tier_of
 
+    prepare_writes(spark)
+    shared_root(spark)
     bronze = read_zone(spark, bronze_path, Z.BRONZE_SCHEMA)
     tiered = bronze.withColumn("tier", tier_of(F.to_date("log_time"), as_of, archive_days, expire_days))
     leaving = F.col("tier") == "archive"
@@ -496,10 +502,15 @@ def apply_retention(
     if not dates:
         return []
     affected = tiered.filter(F.col("event_date").isin(dates)).checkpoint()
-    # A log date reaches the archive age as a whole, so a rerun replaces only
-    # what it moved itself and never rows archived on another day.
+    # Rows are only ever added to the archive: a record that was replayed late joins
+    # those of its day.  A run that stopped before bronze was rewritten finds what it
+    # had moved already.
     moving = affected.filter(F.col("tier") == "archive").drop("tier").withColumn("log_date", F.to_date("log_time"))
-    write_partitioned(moving, archive_path, [*Z.BRONZE_PARTITIONS, "log_date"])
+    archived = read_parquet_if_exists(spark, archive_path)
+    if archived is not None:
+        archived = archived.filter(F.col("event_date").isin(dates)).select(*COORDINATES)
+        moving = moving.join(archived, COORDINATES, "left_anti").select(moving.columns).checkpoint()
+    moving.hint("rebalance", *Z.BRONZE_PARTITIONS).write.mode("append").partitionBy(*Z.BRONZE_PARTITIONS, "log_date").parquet(archive_path)
     staying = affected.filter(~leaving).drop("tier")
     replace_dates(staying.select(*[f.name for f in Z.BRONZE_SCHEMA.fields]), bronze_path, Z.BRONZE_SCHEMA, "event_date", dates)
     return dates

@@ -59,6 +59,31 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, column:
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def empty_partitions(partitions: DataFrame, path: str, zone_schema: StructType) -> None:
+    """Empty the partitions of a zone that ``partitions`` lists by all partition
+    columns, in order.  The list is collected, so it should be short: the dates of a
+    batch, or those that lost their last row."""
+    schema = StructType([f for f in zone_schema.fields if f.name not in partitions.columns])
+    for row in partitions.select(*[F.col(c).cast("string") for c in partitions.columns]).distinct().collect():
+        folder = "/".join(f"{c}={v}" for c, v in row.asDict().items())
+        partitions.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def remove_rows(zone: DataFrame, path: str, partition_by: list[str], gone: DataFrame) -> None:
+    """Remove the rows of ``zone`` that match ``gone`` on all its columns.  Only
+    partitions that hold such rows are written again; those left without any row are
+    emptied."""
+    prepare_writes(zone.sparkSession)
+    touched = zone.join(gone, gone.columns, "left_semi").select(*partition_by).distinct()
+    shared_root(zone.sparkSession)
+    touched = touched.checkpoint()  # the zone changes below
+    kept = zone.join(F.broadcast(touched), partition_by, "left_semi").join(gone, gone.columns, "left_anti").checkpoint()
+    left = kept.select(*partition_by).distinct()
+    write_partitioned(kept.select(zone.columns), path, partition_by)
+    empty_partitions(touched.join(left, partition_by, "left_anti"), path, zone.schema)
+    zone.sparkSession.catalog.refreshByPath(path)
+
+
 def read_zone(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned zone with an explicit schema (partition columns
     included), so empty partition values and types read back as written."""
