@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 ALLOWED_CURRENCIES = ("USD", "EUR", "GBP", "JPY", "CAD", "AUD", "CHF", "BRL", "INR")
 
 # An event id: 'evt-' then 36 lower-case hex digits or hyphens.
-EVENT_ID_PATTERN = r"^evt-[0-9a-f-]{36}$"
+EVENT_ID_PATTERN = r"^evt-[0-9a-f-]{36}\z"
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,8 @@
 """Streams downstream of bronze and over dropped files.
 
 * ``EventDedupeWriter``: drops redelivered copies of an event that arrive
-  within a delay of its first copy.  State is a table of first copies,
-  partitioned by date; each batch reads only the partitions within twice the
-  delay, so state stays bounded by the delay.
+  within a delay of the last copy kept.  Its state is its own output, partitioned
+  by date: each batch reads only what was kept within the delay before it.
 * ``JsonDropWriter``: JSON-lines files dropped in a folder, validated line by
   line into bronze, rejected lines kept with their error code.  The file
   source's checkpoint records the files already loaded.
@@ -14,78 +13,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from emberlake.functions import envelope as E
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records
 from emberlake.sinks.zones import read_parquet_if_exists, write_partitioned
 from emberlake.streaming.log_stream import checkpoint_id
 
-FIRSTS_SCHEMA = StructType(
-    [
-        StructField("event_id", StringType()),
-        StructField("first_time", TimestampType()),
-        StructField("first_topic", StringType()),
-        StructField("first_partition", IntegerType()),
-        StructField("first_offset", LongType()),
-        StructField("first_date", StringType()),
-        StructField("batch", StringType()),
-    ]
-)
-
-
-def first_copies(rows: DataFrame) -> DataFrame:
-    """The first copy of each event id by (log_time, topic, partition, offset).
-    A grouped ``min`` over a struct combines map-side, so a hot event id is
-    reduced before the shuffle."""
-    first = rows.groupBy("event_id").agg(F.min(F.struct("log_time", *COORDINATES)).alias("f"))
-    return first.select(
-        "event_id",
-        F.col("f.log_time").alias("first_time"),
-        F.col("f.topic").alias("first_topic"),
-        F.col("f.partition").alias("first_partition"),
-        F.col("f.offset").alias("first_offset"),
-    )
-
-
-def keep_rule(delay_seconds: int):
-    """A copy is kept when it is the first copy or arrives at least ``delay``
-    after the first copy."""
-    is_first = (
-        (F.col("topic") == F.col("first_topic"))
-        & (F.col("partition") == F.col("first_partition"))
-        & (F.col("offset") == F.col("first_offset"))
-    )
-    late_enough = F.col("log_time") >= F.col("first_time") + F.make_interval(secs=F.lit(delay_seconds))
-    return is_first | late_enough
+def spaced_copies(rows: DataFrame, delay_seconds: int, last_kept: DataFrame | None = None) -> DataFrame:
+    """The copies of each event that are kept: the first one, and each later one that
+    arrives ``delay_seconds`` or more after the last kept before it.
 
-
-def dedupe_batch(rows: DataFrame, prior: DataFrame | None, delay_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, new first copies) of one batch given the first copies of
-    earlier batches still within the delay."""
-    batch_first = first_copies(rows)
-    if prior is None:
-        firsts = batch_first.withColumn("is_new", F.lit(True))
+    Time is cut into spans of one delay, and only the first copy of a span can be kept:
+    any other follows either that copy or the one that made it go within twice the
+    delay.  So an event has at most one candidate a span however often it was sent, and
+    these are gone through in order.  ``last_kept`` (event_id, last) comes from earlier
+    rows.
+    """
+    span = F.floor(F.unix_micros("log_time") / (delay_seconds * 1_000_000))
+    firsts = rows.groupBy("event_id", span.alias("span")).agg(F.min(F.struct("log_time", *COORDINATES)).alias("copy"))
+    events = firsts.groupBy("event_id").agg(F.array_sort(F.collect_list("copy")).alias("copies"))
+    if last_kept is None:
+        events = events.withColumn("last", F.lit(None).cast("timestamp"))
     else:
-        p = prior.select(
-            "event_id",
-            F.struct("first_time", "first_topic", "first_partition", "first_offset").alias("p"),
-        )
-        b = batch_first.select(
-            "event_id",
-            F.struct("first_time", "first_topic", "first_partition", "first_offset").alias("b"),
-        )
-        both = b.join(p, "event_id", "left")
-        chosen = F.when(F.col("p").isNotNull() & (F.col("p.first_time") <= F.col("b.first_time")), F.col("p")).otherwise(F.col("b"))
-        firsts = both.select("event_id", chosen.alias("c"), F.col("p").isNull().alias("is_new")).select(
-            "event_id", "c.*", "is_new"
-        )
-    kept = rows.join(firsts.drop("is_new"), "event_id").filter(keep_rule(delay_seconds))
-    return kept.select(*COORDINATES, "event_id", "log_time"), firsts.filter("is_new").drop("is_new")
+        events = events.join(last_kept, "event_id", "left")
+    delay = F.make_dt_interval(secs=F.lit(delay_seconds))
+    none = F.filter("copies", lambda _: F.lit(False))
+
+    def step(state, copy):
+        keep = state["last"].isNull() | (copy["log_time"] >= state["last"] + delay)
+        return F.when(
+            keep, F.struct(copy["log_time"].alias("last"), F.array_append(state["kept"], copy).alias("kept"))
+        ).otherwise(state)
+
+    kept = F.aggregate("copies", F.struct(F.col("last").alias("last"), none.alias("kept")), step, lambda state: state["kept"])
+    return events.select("event_id", F.explode(kept).alias("copy")).select(
+        *[f"copy.{c}" for c in COORDINATES], "event_id", "copy.log_time"
+    )
 
 
 class EventDedupeWriter:
-    """``foreachBatch`` function keeping first copies and late-enough copies."""
+    """``foreachBatch`` function that stores the copies to keep.  Batches come in order
+    of log time."""
 
     def __init__(self, root: str, checkpoint: str, delay_seconds: int = 24 * 3600):
         self.root = root
@@ -95,26 +63,17 @@ class EventDedupeWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key = f"{self.prefix}-{batch_id:010d}"
-        rows = batch.select(*COORDINATES, "event_id", "log_time").dropDuplicates(COORDINATES).persist()
+        rows = batch.select(*COORDINATES, "event_id", "log_time").persist()
         try:
             low = rows.agg(F.min("log_time")).first()[0]
-            prior = None
-            stored = read_parquet_if_exists(spark, f"{self.root}/firsts", FIRSTS_SCHEMA)
+            stored, last = read_parquet_if_exists(spark, f"{self.root}/kept"), None
             if low is not None and stored is not None:
-                # First copies are kept for twice the delay: a copy in
-                # [delay, 2 x delay) after its first is kept either way, and
-                # one past 2 x delay finds no state and is kept.
-                horizon = F.lit(low) - F.make_interval(secs=F.lit(2 * self.delay))
-                prior = stored.filter(
-                    (F.col("first_date") >= F.date_format(horizon, "yyyy-MM-dd"))
-                    & (F.col("first_time") > horizon)
-                    & (F.col("batch") != key)
-                )
-            kept, new_firsts = dedupe_batch(rows, prior, self.delay)
-            new_firsts = new_firsts.withColumn("first_date", F.date_format("first_time", "yyyy-MM-dd"))
-            write_partitioned(new_firsts.withColumn("batch", F.lit(key)), f"{self.root}/firsts", ["first_date", "batch"])
-            kept = kept.withColumn("log_date", F.to_date("log_time")).withColumn("batch", F.lit(key))
-            write_partitioned(kept, f"{self.root}/kept", ["log_date", "batch"])
+                # A copy that was kept longer ago than the delay no longer matters.
+                horizon = F.lit(low) - F.make_dt_interval(secs=F.lit(self.delay))
+                recent = stored.filter((F.col("log_date") >= F.to_date(horizon)) & (F.col("log_time") > horizon) & (F.col("batch") != key))
+                last = recent.groupBy("event_id").agg(F.max("log_time").alias("last"))
+            kept = spaced_copies(rows, self.delay, last).withColumn("log_date", F.to_date("log_time"))
+            write_partitioned(kept.withColumn("batch", F.lit(key)), f"{self.root}/kept", ["log_date", "batch"])
         finally:
             rows.unpersist()
 
