@@ -10,12 +10,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions import envelope as E
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records
+from emberlake.session import shared_root
 from emberlake.sinks.zones import read_parquet_if_exists, write_partitioned
 from emberlake.streaming.log_stream import checkpoint_id
 
@@ -88,25 +89,39 @@ def start_event_dedupe(stream: DataFrame, root: str, checkpoint: str, delay_seco
     )
 
 
-def read_json_drop_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of JSON-lines files dropped under ``folder`` (one level of
-    ``file_path=<original path>`` folders), with 1-based line numbers.
-
-    Each file is read whole and split into lines, so line numbers are exact.
-    A byte-order mark opening a file and a trailing carriage return are not
-    part of a line; lines that are then empty are skipped.
-    """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+def read_drop_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of text files dropped under ``folder`` (one level of
+    ``file_path=<original path>`` folders), with the block of the file they stand in.
+    A long file is read by several tasks; a file never spans two micro-batches."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.schema("value string, file_path string").load(folder)
-    lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    cleaned = F.regexp_replace(
-        F.when(F.col("pos") == 0, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line")), "\r$", ""
+    return reader.schema("value string, file_path string").load(folder).select(
+        "file_path",
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
-    return lines.select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_number"), cleaned.alias("line")
-    ).filter(F.col("line") != "")
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """(file_path, line_number, line) of a batch of ``read_drop_stream``, numbered from
+    1.  Rows of a block come in order, so a line's place in its block and the line
+    counts of the blocks before it (one small row each) give its number."""
+    shared_root(batch.sparkSession)
+    rows = batch.withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    key = ["file_path", "file", "block"]
+    before = Window.partitionBy("file_path").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*key).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    blocks = blocks.select(*key, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return rows.join(blocks, key).select("file_path", (F.col("place") + F.col("shift")).cast("int").alias("line_number"), "line")
+
+
+def json_lines(lines: DataFrame) -> DataFrame:
+    """Lines as JSON text: a byte-order mark opening a file and a trailing carriage
+    return are not part of a line, and lines that are then empty are skipped."""
+    opened = F.when(F.col("line_number") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
+    return lines.withColumn("line", F.regexp_replace(opened, "\r$", "")).filter(F.col("line") != "")
 
 
 class JsonDropWriter:
@@ -118,7 +133,8 @@ class JsonDropWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         key = f"{self.prefix}-{batch_id:010d}"
-        classified = classify_records(batch, value="line", encoding="text").withColumn("batch", F.lit(key)).persist()
+        lines = json_lines(numbered_lines(batch))
+        classified = classify_records(lines, value="line", encoding="text").withColumn("batch", F.lit(key)).persist()
         try:
             bronze = classified.filter(F.col("outcome") == ACCEPTED).select(
                 "file_path",
@@ -150,19 +166,6 @@ def start_json_drops(stream: DataFrame, root: str, checkpoint: str) -> Streaming
     )
 
 
-def read_text_drop_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every line of the text files dropped under ``folder`` (one level of
-    ``file_path=<original path>`` folders) with its 1-based line number, empty
-    lines included.  Each file is read whole, so a file never spans two
-    micro-batches."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.schema("value string, file_path string").load(folder)
-    lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
-
-
 class CsvDropWriter:
     """``foreachBatch`` function: typed rows of partner CSV files; a file with
     a malformed row loads nothing and is reported with its first bad line."""
@@ -175,7 +178,7 @@ class CsvDropWriter:
         from emberlake.operators import partner_csv as P
 
         key = f"{self.prefix}-{batch_id:010d}"
-        parsed = P.parse_partner_lines(batch).persist()
+        parsed = P.parse_partner_lines(numbered_lines(batch)).persist()
         try:
             write_partitioned(P.loaded_rows(parsed).withColumn("batch", F.lit(key)), f"{self.root}/loaded", ["batch"])
             write_partitioned(P.refused_files(parsed).withColumn("batch", F.lit(key)), f"{self.root}/refused", ["batch"])

@@ -148,6 +148,29 @@ def test_json_drops_match_model(spark):
     assert got == want
 
 
+def test_long_file_is_numbered_over_several_tasks(spark):
+    """A made-up file of several blocks with empty lines, and bad ones near its end."""
+    import os
+
+    good = '{"event_id":"e%d","event_type":"click","occurred_at":"2025-01-10T00:00:00Z"}'
+    lines = ["" if i % 7 == 3 else good % i for i in range(1, 401)] + ["{broken", good % 402 + "\r", "[1]"]
+    root = run_folder(spark, "test-long-drop")
+    for name in ("a.json", "b.json"):
+        os.makedirs(folder := f"{local_path(root)}/incoming/file_path={name}")
+        with open(f"{folder}/data.txt", "w", newline="") as f:
+            f.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = stream_jobs.ingest_json_drops(spark, f"{root}/incoming", root).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    valid = {i for i, line in enumerate(lines, 1) if line.startswith('{"')}
+    assert {(r.file_path, r.line_number, r.event_id) for r in got} == {(n, i, f"e{i}") for n in ("a.json", "b.json") for i in valid}
+    assert len(got) == 2 * len(valid)
+    rejected = spark.read.parquet(f"{root}/zones/rejected").collect()
+    assert {(r.line_number, r.error_code) for r in rejected} == {(401, "decode_error"), (403, "schema_error")} and len(rejected) == 4
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark):
     from emberlake.sinks.zones import compact_zone
 
