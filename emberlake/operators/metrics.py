@@ -171,6 +171,52 @@ def sla_alerts(items: DataFrame, thresholds: DataFrame, pk: str = "metrics") ->
     ).filter(F.col("severity").isNotNull())
 
 
+def sla_compliance(items: DataFrame, thresholds: DataFrame, pk: str = "metrics") -> DataFrame:
+    """Per KPI and day the metric points, those at or above each threshold, and the
+    percentage that kept the warning threshold.  A KPI without a critical threshold has
+    no count of critical breaches."""
+    parsed = parse_sort_key(items.filter((F.col("pk") == pk) & F.col("value").isNotNull() & ~F.isnan("value")))
+    joined = parsed.join(thresholds.select("kpi", "warning", "critical"), "kpi")
+    counts = joined.groupBy("kpi", F.to_date("point_time").alias("report_date")).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count_if(F.col("value") >= F.col("warning")).alias("warning_breaches"),
+        F.sum((F.col("value") >= F.col("critical")).cast("long")).alias("critical_breaches"),
+    )
+    return counts.withColumn("compliance_pct", (F.col("points") - F.col("warning_breaches")) * 100.0 / F.col("points"))
+
+
+def incident_windows(kpis: DataFrame, thresholds: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Incidents: unbroken runs of hourly KPI rows at or above the warning threshold.
+
+    Hours without a row don't break a run, which ends with the KPI's next row that keeps
+    the threshold.  ``alerts`` counts the alerts of the threshold's source raised from
+    the start to the end of the incident.  A KPI has one row an hour, so a window over a
+    KPI stays small whatever the volume of the log.
+    """
+    rows = kpis.join(thresholds.select("kpi", "warning", "critical", "source"), "kpi")
+    rows = rows.withColumn("breach", F.col("value") >= F.col("warning"))
+    hours = Window.partitionBy("kpi").orderBy("window_start")
+    rows = rows.withColumn("kept", F.count_if(~F.col("breach")).over(hours))  # the same for all rows of a run
+    following = hours.rowsBetween(Window.currentRow + 1, Window.unboundedFollowing)
+    rows = rows.withColumn("next_kept", F.min(F.when(~F.col("breach"), F.col("window_start"))).over(following))
+    incidents = rows.filter("breach").groupBy("kpi", "kept").agg(
+        F.min("window_start").alias("started_at"),
+        F.min("next_kept").alias("ended_at"),
+        F.count(F.lit(1)).alias("hours"),
+        F.max("value").alias("peak_value"),
+        F.first("critical").alias("critical"),
+        F.first("source").alias("source"),
+    )
+    raised = alerts.select("alert_id", "source", F.try_to_timestamp(F.upper("timestamp")).alias("alert_time")).distinct()
+    during = (F.col("alert_time") >= F.col("started_at")) & (F.col("ended_at").isNull() | (F.col("alert_time") < F.col("ended_at")))
+    meanwhile = raised.join(incidents.select("kpi", "started_at", "ended_at", "source"), "source").filter(during)
+    meanwhile = meanwhile.groupBy("kpi", "started_at").agg(F.count_distinct("alert_id").alias("alerts"))
+    severity = F.when(F.col("peak_value") >= F.col("critical"), "critical").otherwise("warning")
+    return incidents.join(meanwhile, ["kpi", "started_at"], "left").select(
+        "kpi", "started_at", "ended_at", "hours", "peak_value", severity.alias("severity"), F.coalesce("alerts", F.lit(0)).alias("alerts")
+    )
+
+
 def alerts_feed(alerts: DataFrame, limit: int = 20) -> DataFrame:
     """Newest alerts first, exact repeats collapsed, severities normalized."""
     severity = F.lower(F.trim("severity"))
