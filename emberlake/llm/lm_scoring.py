@@ -29,6 +29,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,9 @@ ENDINGS = 64  #: classes shared by words outside the vocabulary
 SIDE = 2  #: words seen on each side
 PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
 EDGE = CLASSES  #: stands before the first and after the last word
-BATCH = 2048  #: words at once; their scores fit a processor's cache
+BATCH = 2048  #: words of a training step
+BLOCK = 128  #: words at once; their scores fit a processor's cache
+ONES = np.ones(CLASSES, np.float32)  #: a product with it sums a row faster than ``sum``
 UNSEEN = 0.5  #: how often a word that was never met counts as met
 
 
@@ -77,7 +80,7 @@ class Network:
         return Network(*parts)
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.seen[i][context[i]] for i in range(len(PLACES))))
+        return np.tanh(sum(self.seen[i].take(context[i], axis=0) for i in range(len(PLACES))))
 
     def scores(self, hidden: np.ndarray) -> np.ndarray:
         out = hidden @ self.out
@@ -85,28 +88,41 @@ class Network:
         return out
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        scores = self.scores(self.hidden(context))
-        chosen = scores[np.arange(len(target)), target]
-        return chosen - np.log(np.exp(scores, out=scores).sum(1))
+        found, hidden = np.empty(len(target), np.float32), self.hidden(context)
+        for at in range(0, len(target), BLOCK):
+            rows = slice(at, at + BLOCK)
+            scores = self.scores(hidden[rows])
+            chosen = scores[np.arange(len(scores)), target[rows]]
+            found[rows] = chosen - np.log(np.exp(scores, out=scores) @ ONES)
+        return found
 
     def learn(self, context: np.ndarray, target: np.ndarray, squares: Network, rate: float) -> None:
         """One Adagrad step on a batch; ``squares`` sums squared gradients."""
-        h = self.hidden(context)
-        p = self.scores(h)
-        np.exp(p, out=p)
-        p /= p.sum(1, keepdims=True)
-        p[np.arange(len(target)), target] -= 1
-        back = (p @ self.out.T) * (1 - h * h)
+        hidden = self.hidden(context)
+        back, out, bias = np.empty_like(hidden), np.zeros_like(self.out), np.zeros_like(self.bias)
+        for at in range(0, len(target), BLOCK):
+            rows = slice(at, at + BLOCK)
+            h = hidden[rows]
+            p = self.scores(h)
+            np.exp(p, out=p)
+            # Rows keep their sum; what they are multiplied with is divided by it instead.
+            total = p @ ONES
+            p[np.arange(len(p)), target[rows]] -= total
+            share = 1 / total
+            weighted = h * share[:, None]
+            back[rows] = (p @ self.out.T) * (share[:, None] - weighted * h)
+            out += weighted.T @ p
+            bias += share @ p
         seen = np.zeros_like(self.seen)
         for i in range(len(PLACES)):
             order = np.argsort(context[i].astype(np.int16), kind="stable")  # a radix sort
             sizes = np.bincount(context[i], minlength=CLASSES + 1)
             met = np.flatnonzero(sizes)
-            seen[i][met] = np.add.reduceat(back[order], (np.cumsum(sizes) - sizes)[met])
-        for name, gradient in (("seen", seen), ("out", h.T @ p), ("bias", p.sum(0))):
-            total = getattr(squares, name)
-            total += gradient * gradient
-            getattr(self, name).__isub__(rate * gradient / np.sqrt(total + 1e-6))
+            seen[i][met] = np.add.reduceat(back.take(order, axis=0), (np.cumsum(sizes) - sizes)[met])
+        for name, gradient in (("seen", seen), ("out", out), ("bias", bias)):
+            past = getattr(squares, name)
+            past += gradient * gradient
+            getattr(self, name).__isub__(rate * gradient / np.sqrt(past + 1e-6))
 
 
 class Classes(dict):
@@ -147,12 +163,12 @@ def _keys(words: Iterable[str]) -> np.ndarray:
 
 def _positions(split: list[list[str]], classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbours and class of every word, and the word count per text."""
-    edge = [np.full(SIDE, EDGE, np.int64)]
     counts = np.array([len(w) for w in split], np.int64)
-    parts = [np.fromiter(map(classes.__getitem__, w), np.int64, len(w)) for w in split]
-    ids = np.concatenate([x for p in parts for x in (edge[0], p)] + edge)
-    at = np.flatnonzero(ids != EDGE)
-    return np.stack([ids[at + p - SIDE] for p in PLACES]), ids[at], counts
+    target = np.fromiter(map(classes.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+    at = np.arange(len(target)) + np.repeat(np.arange(1, len(split) + 1) * SIDE, counts)
+    ids = np.full(len(target) + (len(split) + 1) * SIDE, EDGE, np.int64)
+    ids[at] = target
+    return np.stack([ids.take(at + p - SIDE) for p in PLACES]), target, counts
 
 
 def _train(network: Network, vocabulary: list[str], rate: float):

@@ -47,6 +47,35 @@ def test_odd_rows(spark):
     assert score_fluency(df.limit(0), *train_language_model(df.limit(0))).count() == 0
 
 
+def test_log_probabilities_equal_a_plain_softmax():
+    rng = np.random.default_rng(2)
+    network = Network.new()
+    network.bias += rng.normal(0, 1, CLASSES).astype(np.float32)
+    context, target = rng.integers(0, CLASSES + 1, (4, 300)), rng.integers(0, CLASSES, 300)
+    for i, found in enumerate(network.log_probabilities(context, target)):
+        hidden = np.tanh(sum(network.seen[place][context[place][i]].astype(float) for place in range(4)))
+        scores = [sum(h * w for h, w in zip(hidden, column)) + b for column, b in zip(network.out.T.astype(float), network.bias)]
+        assert abs(found - (scores[target[i]] - np.log(np.sum(np.exp(scores))))) < 1e-4
+
+
+def test_gradient_is_the_slope_of_the_loss():
+    """One step from fresh sums of squares moves every weight by the rate, against its slope."""
+    rng = np.random.default_rng(3)
+    context, target = rng.integers(0, CLASSES, (4, 200)), rng.integers(0, CLASSES, 200)
+    network, moved = Network.new(), Network.new()
+    squares = Network(*(np.zeros_like(x) for x in (network.seen, network.out, network.bias)))
+    moved.learn(context, target, squares, 0.1)
+    for name, at in (("out", (3, target[0])), ("bias", (target[1],)), ("seen", (2, context[2][5], 4))):
+        slopes = []
+        for change in (1e-2, -1e-2):
+            other = Network.new()
+            getattr(other, name)[at] += change
+            slopes.append(-other.log_probabilities(context, target).astype(float).sum())
+        slope = (slopes[0] - slopes[1]) / 2e-2
+        assert abs(abs(slope) - np.sqrt(getattr(squares, name)[at])) < 0.02 * abs(slope) + 0.02
+        assert np.sign(getattr(moved, name)[at] - getattr(network, name)[at]) == -np.sign(slope)
+
+
 def test_gradient_step_lowers_the_loss():
     rng = np.random.default_rng(1)
     context, target = rng.integers(0, CLASSES, (4, 500)), rng.integers(0, CLASSES, 500)

@@ -69,7 +69,21 @@ def test_packing_places_every_id_once(spark, rng, vocabulary, plain):
             assert offset == at
             at += length
         assert at <= 256
-    assert len(used) <= len([r for r in got if 2 * r.length > 256]) + 3  # the rest fits between
+    # As many sequences as a plain first fit needs, longest first, in each group.
+    groups = {}
+    for r in got:
+        groups.setdefault(r.sequence_id >> 32, []).append(r.length)
+    needed = 0
+    for lengths in groups.values():
+        free = []
+        for n in sorted(lengths, reverse=True):
+            at = next((i for i, f in enumerate(free) if f >= n), None)
+            if at is None:
+                free.append(256 - n)
+            else:
+                free[at] -= n
+        needed += len(free)
+    assert len(used) == needed
     assert pack_documents(df.limit(0)).count() == 0
 
 
