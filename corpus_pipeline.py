@@ -4,6 +4,9 @@ Each stage reads what the one before it kept, from Parquet, and all but the last
 return the columns of ``documents``:
 
     python corpus_pipeline.py TABLES_DIR
+
+Null texts count as empty.  Empty texts are kept once, as copies of one another, and
+columns beyond those of ``documents`` are carried along whatever their names.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.llm.columns import set_aside
 from emberlake.llm.decontamination import drop_leaked
 from emberlake.llm.packing import pack_documents
 from emberlake.llm.simhash_dedup import drop_near_duplicates
-from emberlake.llm.substring_dedup import remove_repeated_passages
+from emberlake.llm.substring_dedup import ADDED, remove_repeated_passages
 from emberlake.llm.toxicity import drop_toxic, train_toxicity
 from emberlake.session import run_folder
 from emberlake.sources.tables import read_table
@@ -35,7 +39,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 def remove_known_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages known from earlier ones; those that consisted
     of nothing else go."""
-    cut = remove_repeated_passages(docs).filter("n_removed = 0 OR n_removed < n_words")
+
+    def cut_texts(rest: DataFrame) -> DataFrame:
+        return remove_repeated_passages(rest).filter("n_removed = 0 OR n_removed < n_words").drop(*ADDED)
+
+    cut = set_aside(docs, ADDED.__contains__, cut_texts)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -45,8 +53,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_documents(docs, capacity=2048, end_id=1)
+    """The token ids of each piece of each document, and where it lies in sequences
+    of 2048 tokens."""
+    return pack_documents(docs, capacity=2048, end_id=1, with_ids=True)
 
 
 STAGES = [

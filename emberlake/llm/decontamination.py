@@ -8,9 +8,9 @@ item's own length:
    shared shingle proposes the window in which it would stand where it stands in
    the item.  Windows that share nothing are never formed.
 2. Each window gets a 64-bit SimHash of its words.  Fingerprints are indexed by
-   their 16 hexadecimal digits: two that differ in at most 15 bits agree in at
-   least one digit, so looking up every digit among items of the same length
-   meets all fingerprints within that radius.
+   their 22 octal digits: two that differ in at most 21 bits agree in at least one
+   digit, so looking up every digit among items of the same length meets all
+   fingerprints within that radius.
 3. Pairs within the radius are verified exactly: the similarity of their
    shingles, each weighted by how often it occurs, must reach the threshold.
 
@@ -21,7 +21,8 @@ it, once per element.
 
 Defined cases: null and short texts contain nothing.  Items of fewer than five
 words identify nothing and never match; rows without an item text neither.
-Repeated documents are each reported, repeated items once.
+Repeated documents are each reported, repeated items once.  Of equally similar
+windows the earliest is reported.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 DIGITS = 16  #: hexadecimal digits of a fingerprint
-RADIUS = DIGITS - 1
+BLOCKS = 22  #: octal digits, the keys of the Hamming index
+RADIUS = BLOCKS - 1
 MOST_BROADCAST = 1_000_000  #: item shingles, 24 bytes each
 
 
@@ -71,8 +73,9 @@ def _with_fingerprint(rows: DataFrame, words: str) -> DataFrame:
 
 
 def _digits() -> Column:
-    """(place, digit) of a fingerprint, the keys of the Hamming index."""
-    return F.explode_outer(F.transform(F.sequence(F.lit(1), F.lit(DIGITS)), lambda i: F.concat(F.hex(i), F.substring("fingerprint", i, F.lit(1)))))
+    """Place and value of every octal digit of a fingerprint."""
+    octal = F.lpad(F.conv("fingerprint", 16, 8), BLOCKS, "0")
+    return F.explode_outer(F.transform(F.split(octal, "(?<=.)(?=.)"), lambda digit, i: 8 * i + digit.cast("int")))
 
 
 def benchmark_items(items: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.llm.columns import own_columns_apart
 from emberlake.llm.components import connected_components
 from emberlake.llm.words import slices
 from emberlake.session import shared_root
@@ -167,6 +168,7 @@ def near_duplicate_groups(
     )
 
 
+@own_columns_apart
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **how) -> DataFrame:
     """One row of ``docs`` per near-duplicate group: that of the smallest id.
     Rows without an id stay; of rows that repeat the smallest id, one stays."""

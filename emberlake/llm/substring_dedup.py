@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from emberlake.llm.columns import own_columns_apart
 from emberlake.llm.words import Hashed, Texts, covered, mix, slices, sliding
 
 ADDED = ("n_words", "n_removed", "kept_sha256")
@@ -157,6 +158,7 @@ def _meet(rows: DataFrame, shared: DataFrame, key: str) -> DataFrame:
     return rows.select("*", part).join(shared.select("*", part), [key, "_part"]).drop("_part")
 
 
+@own_columns_apart
 def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,

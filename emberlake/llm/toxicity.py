@@ -60,8 +60,9 @@ def words_of(text: str | None) -> list[str]:
     """Lower-cased words; runs of three or more single characters join."""
     text = (text or "").lower()
     words = text.split()
-    if len(words) > 2 and len(words) * 2 <= len(text) + 1:
-        data = BLANKS[np.frombuffer(text.encode(), np.uint8)]
+    if len(words) > 2:
+        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        data = BLANKS[data[data & 0xC0 != 0x80]]  # one entry a character, by its first byte
         if (data[1:-3] & data[3:-1] & ~data[2:-2]).any() or len(text) < 8:
             words += ["".join(m.split()) for m in SPELLED.findall(text)]
     return words
