@@ -5,7 +5,8 @@ predicts which word stands there.  The log-probabilities of all words of a
 document add up to its pseudo-log-likelihood: fluent text is predictable from
 both sides, word salad isn't.
 
-The network predicts a class.  The most frequent words of the whole corpus have
+The network predicts a class in two steps, first one of 16 groups and then the class
+within it, so that a word costs 32 outputs and not 256.  The most frequent words of the whole corpus have
 classes of their own, all others share classes by their last letters.  A table
 counts every word of the corpus, and a word of a shared class also adds the
 log-probability of that word within its class: rare words cost more than common
@@ -42,20 +43,19 @@ from emberlake.session import run_folder
 
 CLASSES = 256
 ENDINGS = 64  #: classes shared by words outside the vocabulary
+GROUP = 16  #: classes that are chosen among at once
 SIDE = 2  #: words seen on each side
 PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
 EDGE = CLASSES  #: stands before the first and after the last word
 BATCH = 2048  #: words of a training step
-BLOCK = 128  #: words at once; their scores fit a processor's cache
-ONES = np.ones(CLASSES, np.float32)  #: a product with it sums a row faster than ``sum``
 UNSEEN = 0.5  #: how often a word that was never met counts as met
 
 
 @dataclass
 class Network:
     seen: np.ndarray  #: (place, class or edge, width): what a neighbour contributes
-    out: np.ndarray  #: (width, class)
-    bias: np.ndarray  #: (class,)
+    out: np.ndarray  #: (width, group, then class)
+    bias: np.ndarray  #: (group, then class)
 
     @classmethod
     def new(cls, width: int = 16, seed: int = 5) -> Network:
@@ -63,8 +63,8 @@ class Network:
         scale = 0.1
         return cls(
             rng.normal(0, scale, (len(PLACES), CLASSES + 1, width)).astype(np.float32),
-            rng.normal(0, scale, (width, CLASSES)).astype(np.float32),
-            np.zeros(CLASSES, np.float32),
+            rng.normal(0, scale, (width, CLASSES // GROUP + CLASSES)).astype(np.float32),
+            np.zeros(CLASSES // GROUP + CLASSES, np.float32),
         )
 
     def pack(self) -> bytes:
@@ -82,37 +82,52 @@ class Network:
     def hidden(self, context: np.ndarray) -> np.ndarray:
         return np.tanh(sum(self.seen[i].take(context[i], axis=0) for i in range(len(PLACES))))
 
-    def scores(self, hidden: np.ndarray) -> np.ndarray:
-        out = hidden @ self.out
-        out += self.bias  # in place: a second array of this size costs more than the product
-        return out
+    def choices(self, target: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
+        """An order of the words by group, and the two kinds of choice to make in it:
+        rows, columns of ``out`` to choose among, and the column chosen.  All words
+        choose their group, and those of each group their class."""
+        group = target // GROUP
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        group, member = group.take(order), (target % GROUP).take(order)
+        ends = np.cumsum(np.bincount(group, minlength=CLASSES // GROUP)).tolist()
+        steps = [(slice(0, len(target)), slice(0, CLASSES // GROUP), group)]
+        for g, (start, end) in enumerate(zip([0, *ends], ends)):
+            if start < end:
+                first = CLASSES // GROUP + g * GROUP
+                steps.append((slice(start, end), slice(first, first + GROUP), member[start:end]))
+        return order, steps
+
+    def weigh(self, hidden: np.ndarray, columns: slice) -> np.ndarray:
+        """How much speaks for each column, not yet divided by the sum."""
+        out = hidden @ self.out[:, columns]
+        out += self.bias[columns]
+        return np.exp(out, out=out)
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        found, hidden = np.empty(len(target), np.float32), self.hidden(context)
-        for at in range(0, len(target), BLOCK):
-            rows = slice(at, at + BLOCK)
-            scores = self.scores(hidden[rows])
-            chosen = scores[np.arange(len(scores)), target[rows]]
-            found[rows] = chosen - np.log(np.exp(scores, out=scores) @ ONES)
-        return found
+        order, steps = self.choices(target)
+        hidden, found = self.hidden(context).take(order, axis=0), np.zeros(len(target), np.float32)
+        for rows, columns, chosen in steps:
+            p = self.weigh(hidden[rows], columns)
+            found[rows] += np.log(p[np.arange(len(p)), chosen] / p.sum(1))
+        back = np.empty_like(found)
+        back[order] = found
+        return back
 
     def learn(self, context: np.ndarray, target: np.ndarray, squares: Network, rate: float) -> None:
         """One Adagrad step on a batch; ``squares`` sums squared gradients."""
+        order, steps = self.choices(target)
+        context = context.take(order, axis=1)
         hidden = self.hidden(context)
-        back, out, bias = np.empty_like(hidden), np.zeros_like(self.out), np.zeros_like(self.bias)
-        for at in range(0, len(target), BLOCK):
-            rows = slice(at, at + BLOCK)
+        back, out, bias = np.zeros_like(hidden), np.zeros_like(self.out), np.zeros_like(self.bias)
+        for rows, columns, chosen in steps:
             h = hidden[rows]
-            p = self.scores(h)
-            np.exp(p, out=p)
-            # Rows keep their sum; what they are multiplied with is divided by it instead.
-            total = p @ ONES
-            p[np.arange(len(p)), target[rows]] -= total
-            share = 1 / total
-            weighted = h * share[:, None]
-            back[rows] = (p @ self.out.T) * (share[:, None] - weighted * h)
-            out += weighted.T @ p
-            bias += share @ p
+            p = self.weigh(h, columns)
+            p /= p.sum(1, keepdims=True)
+            p[np.arange(len(p)), chosen] -= 1
+            back[rows] += p @ self.out[:, columns].T
+            out[:, columns] = h.T @ p
+            bias[columns] = p.sum(0)
+        back *= 1 - hidden * hidden
         seen = np.zeros_like(self.seen)
         for i in range(len(PLACES)):
             order = np.argsort(context[i].astype(np.int16), kind="stable")  # a radix sort

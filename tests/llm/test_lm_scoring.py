@@ -47,15 +47,20 @@ def test_odd_rows(spark):
     assert score_fluency(df.limit(0), *train_language_model(df.limit(0))).count() == 0
 
 
-def test_log_probabilities_equal_a_plain_softmax():
+def test_log_probabilities_equal_plain_softmaxes():
+    """The group's probability among 16 times the class's among the 16 of its group."""
     rng = np.random.default_rng(2)
     network = Network.new()
-    network.bias += rng.normal(0, 1, CLASSES).astype(np.float32)
+    network.bias += rng.normal(0, 1, network.bias.shape).astype(np.float32)
     context, target = rng.integers(0, CLASSES + 1, (4, 300)), rng.integers(0, CLASSES, 300)
     for i, found in enumerate(network.log_probabilities(context, target)):
         hidden = np.tanh(sum(network.seen[place][context[place][i]].astype(float) for place in range(4)))
-        scores = [sum(h * w for h, w in zip(hidden, column)) + b for column, b in zip(network.out.T.astype(float), network.bias)]
-        assert abs(found - (scores[target[i]] - np.log(np.sum(np.exp(scores))))) < 1e-4
+        scores = np.exp([sum(h * w for h, w in zip(hidden, column)) + b for column, b in zip(network.out.T.astype(float), network.bias)])
+        group, classes = target[i] // 16, scores[16:]
+        within = classes[group * 16 : group * 16 + 16]
+        assert abs(found - np.log(scores[group] / scores[:16].sum() * classes[target[i]] / within.sum())) < 1e-4
+    both = np.repeat(context[:, :1], CLASSES, 1)
+    assert abs(np.exp(network.log_probabilities(both, np.arange(CLASSES))).sum() - 1) < 1e-4
 
 
 def test_gradient_is_the_slope_of_the_loss():
@@ -65,7 +70,7 @@ def test_gradient_is_the_slope_of_the_loss():
     network, moved = Network.new(), Network.new()
     squares = Network(*(np.zeros_like(x) for x in (network.seen, network.out, network.bias)))
     moved.learn(context, target, squares, 0.1)
-    for name, at in (("out", (3, target[0])), ("bias", (target[1],)), ("seen", (2, context[2][5], 4))):
+    for name, at in (("out", (3, 16 + target[0])), ("bias", (target[1] // 16,)), ("seen", (2, context[2][5], 4))):
         slopes = []
         for change in (1e-2, -1e-2):
             other = Network.new()
