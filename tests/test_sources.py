@@ -327,3 +327,19 @@ def test_partner_customer_match(spark):
         counts[1 if found else 2] += 1
     got = {r.partner: [r.rows, r.matched_rows, r.unmatched_rows] for r in source_jobs.partner_customer_match(spark, data_dir("odd")).collect()}
     assert want and got == want
+
+
+def test_log_is_dealt_out_where_the_session_says_so(spark):
+    from emberlake.plans import log_jobs
+
+    def totals():
+        log = log_jobs.read_log(spark, data_dir(FOLDER))
+        return log.rdd.getNumPartitions(), sorted(map(repr, log_jobs.record_routing(spark, data_dir(FOLDER)).collect()))
+
+    before = totals()
+    spark.conf.set("emberlake.log.partitions", "6")
+    try:
+        after = totals()
+    finally:
+        spark.conf.unset("emberlake.log.partitions")
+    assert after == (6, before[1]) and before[0] < 6
