@@ -14,6 +14,7 @@ from emberlake.functions import envelope as E
 from emberlake.operators.log_reports import seconds_between
 from emberlake.operators.routing import ACCEPTED, COORDINATES, classify_records, distinct_coordinates
 from emberlake.operators.series import carried, in_order
+from emberlake.operators.transactions import customer_key
 
 PLAN_HISTORY_COLUMNS = ["customer_ref", "plan", "valid_from", "valid_to", "is_current"]
 
@@ -139,3 +140,44 @@ def weekly_retention(records: DataFrame) -> DataFrame:
         "active_customers",
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def customer_profiles(records: DataFrame, registered: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per customer that any source knows: registration, orders, transactions
+    and telemetry, and when it was first and last seen.
+
+    ``records`` carry ``customer_ref`` and ``currency``.  Copies of an event count once;
+    they are reduced per customer and event first, so a busy customer is counted from
+    partial sums.
+    """
+    known = records.filter(F.col("customer_ref") != "")
+    sold = (F.col("event_type") == "transaction") & F.col("amount").isNotNull()
+    currency = F.when(F.col("currency") != "", F.col("currency")).alias("currency")
+    latest = F.max(F.when(sold, F.struct("occurred_at", "log_time", *COORDINATES, "amount", currency)))
+    events = known.groupBy("customer_ref", "event_id").agg(
+        latest.alias("last_sale"),
+        F.max(F.col("topic") == "events.telemetry").cast("long").alias("telemetry_events"),
+        F.min("occurred_at").alias("first_seen"),
+        F.max("occurred_at").alias("last_seen"),
+    ).withColumn("transactions", F.col("last_sale").isNotNull().cast("long"))
+    bought = orders.filter(F.col("customer_id").isNotNull()).select(
+        customer_key().alias("customer_ref"), F.lit(1).cast("long").alias("orders"),
+        F.col("created_at").alias("first_seen"), F.col("created_at").alias("last_seen"),
+    )
+    listed = registered.select(customer_key().alias("customer_ref"), F.lit(True).alias("registered"), "country_code", "segment")
+    together = events.drop("event_id").unionByName(bought, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "transactions", "telemetry_events")]
+    profiles = together.groupBy("customer_ref").agg(
+        F.coalesce(F.max("registered"), F.lit(False)).alias("registered"),
+        F.max("country_code").alias("country_code"),
+        F.max("segment").alias("segment"),
+        *counts,
+        F.max("last_sale").alias("last_sale"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return profiles.select(
+        "customer_ref", "registered", "country_code", "segment", "orders", "transactions",
+        F.col("last_sale.amount").alias("last_amount"), F.col("last_sale.currency").alias("last_currency"),
+        "telemetry_events", "first_seen", "last_seen",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberlake.operators import customers as C
 from emberlake.operators.routing import COORDINATES
 from emberlake.session import prepare_session, run_folder
-from emberlake.sources.tables import read_log_table
+from emberlake.sources.tables import read_log_table, read_table
 
 
 def _records(spark: SparkSession, tables_dir: str, *payload_fields: str) -> DataFrame:
@@ -57,3 +57,10 @@ def purchase_attribution(spark: SparkSession, tables_dir: str, window_seconds: i
 def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers by the week they were first seen, and how many return later."""
     return C.weekly_retention(_records(spark, tables_dir))
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile table: what all sources together know of each customer."""
+    registered, orders = (read_table(spark, tables_dir, name) for name in ("crm_customers", "shop_orders"))
+    profiles = C.customer_profiles(_records(spark, tables_dir, "currency"), registered, orders)
+    return _stored(profiles, run_folder(spark, "customer-profile") + "/customer_profiles")

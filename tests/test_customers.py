@@ -132,6 +132,32 @@ def test_weekly_retention(spark, folder):
         assert r.cohort_size == active[r.cohort_week, 0] and r.retention == r.active_customers / r.cohort_size
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_profile(spark, folder):
+    blank = lambda: {"crm": (False, None, None), "orders": 0, "sales": {}, "telemetry": set(), "seen": []}
+    people = collections.defaultdict(blank)
+    for i, country, segment in expected.rows(folder, "select customer_id, country_code, segment from '{dir}/crm_customers.parquet'"):
+        people[f"cust-{i}"]["crm"] = (True, country, segment)
+    for i, at in expected.rows(folder, "select customer_id, created_at from '{dir}/shop_orders.parquet' where customer_id is not null"):
+        people[f"cust-{i}"]["orders"] += 1
+        people[f"cust-{i}"]["seen"].append(expected.naive(at))
+    for at, r, o, p in accepted(folder):
+        if text(p.get("customer_id")):
+            person, when = people[p["customer_id"]], model.instant(o["occurred_at"])
+            person["seen"].append(when)
+            if at[0] == "events.telemetry":
+                person["telemetry"].add(o["event_id"])
+            if at in expected.silver(folder):
+                person["sales"][when, r["log_time"], at] = (o["event_id"], model.amount(p), model.currency(p))
+    want = {}
+    for ref, x in people.items():
+        last = x["sales"][max(x["sales"])][1:] if x["sales"] else (None, None)
+        seen = (min(x["seen"]), max(x["seen"])) if x["seen"] else (None, None)
+        want[ref] = (*x["crm"], x["orders"], len({e for e, *_ in x["sales"].values()}), *last, len(x["telemetry"]), *seen)
+    got = J.customer_profile(spark, data_dir(folder)).collect()
+    assert {r.customer_ref: tuple(r)[1:] for r in got} == want and len(got) == len(want)
+
+
 @pytest.fixture
 def many_stretches(spark):
     """Keeps small partitions of a sort apart."""
