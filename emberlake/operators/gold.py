@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GOLD_COLUMNS = ["report_date", "currency", "total_amount", "unique_transactions"]
@@ -51,3 +51,28 @@ def filter_time_range(df: DataFrame, start: str, end: str, column: str = "occurr
     lo = F.to_date(F.lit(start)).cast("timestamp")
     hi = F.to_date(F.lit(end)).cast("timestamp")
     return df.filter((F.col(column) >= lo) & (F.col(column) < hi))
+
+
+def gold_revisions(silver_with_log_time: DataFrame) -> DataFrame:
+    """What every nightly run makes of gold: one row per run, report date and currency
+    that rows entered in, with the totals over all rows that entered until then.
+
+    A row enters with the first UTC midnight after it arrived and occurred.  Amounts and
+    events are reduced to one row per run first (an event counts in the run that first
+    held it), so what is summed up over the runs of a date is small.
+    """
+    enters = F.date_add(F.to_date(F.greatest("log_time", "occurred_at")), 1)
+    group = [F.to_date("occurred_at").alias("report_date"), F.col("currency")]
+    events = silver_with_log_time.groupBy(*group, "event_id", enters.alias("run_date")).agg(F.sum("amount").alias("amount"))
+    first = events.groupBy("report_date", "currency", "event_id").agg(F.min("run_date").alias("run_date"))
+    keys = ["report_date", "currency", "run_date"]
+    amounts = events.groupBy(*keys).agg(F.sum("amount").alias("amount")).withColumn("events", F.lit(0).cast("long"))
+    counts = first.groupBy(*keys).agg(F.count(F.lit(1)).alias("events")).withColumn("amount", F.lit(0.0))
+    nights = amounts.unionByName(counts).groupBy(*keys).agg(F.sum("amount").alias("amount"), F.sum("events").alias("events"))
+    until = Window.partitionBy("report_date", "currency").orderBy("run_date")
+    return nights.select(
+        "run_date", "report_date", "currency",
+        F.row_number().over(until).cast("int").alias("revision"),
+        F.sum("amount").over(until).alias("total_amount"),
+        F.sum("events").over(until).alias("unique_transactions"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from emberlake.functions import envelope as E
 from emberlake.operators import metrics as M
-from emberlake.operators.gold import GOLD_COLUMNS, daily_currency_totals, filter_time_range
+from emberlake.operators.gold import GOLD_COLUMNS, daily_currency_totals, filter_time_range, gold_revisions
 from emberlake.operators.log_reports import dead_letters
 from emberlake.operators.routing import COORDINATES, classify_records, distinct_coordinates
 from emberlake.operators.silver import (
@@ -82,6 +82,24 @@ def daily_currency_gold(spark: SparkSession, tables_dir: str, processing_date: s
     return gold.filter(F.col("report_date") == F.lit(report_date).cast("date")).select(*GOLD_COLUMNS)
 
 
+def store_gold_revisions(spark: SparkSession, silver: DataFrame, root: str) -> DataFrame:
+    """Run all nights of ``silver`` in one pass: keep every revision by the night that
+    made it, and in gold the last one of each date and currency.  Nights that are run
+    again replace their own revisions."""
+    write_partitioned(gold_revisions(silver), f"{root}/revisions", ["run_date"])
+    revisions = spark.read.parquet(f"{root}/revisions")
+    last = revisions.groupBy("report_date", "currency").agg(F.max(F.struct("revision", "total_amount", "unique_transactions")).alias("r"))
+    write_partitioned(last.select("currency", "r.total_amount", "r.unique_transactions", "report_date"), f"{root}/gold", Z.GOLD_PARTITIONS)
+    return revisions
+
+
+def nightly_gold_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision that the nightly gold job made, late data included."""
+    silver = silver_zone_rows(_log(spark, tables_dir))
+    revisions = store_gold_revisions(spark, silver, run_folder(spark, "gold-cycle"))
+    return revisions.select("run_date", "report_date", "currency", "revision", "total_amount", "unique_transactions")
+
+
 def rebuild_silver(spark: SparkSession, bronze_path: str, silver_path: str, dates: list[str]) -> None:
     """Rebuild silver for some event dates from bronze in one job and replace
     only those dates (a date that comes out empty is cleared)."""
