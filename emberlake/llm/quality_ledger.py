@@ -11,6 +11,7 @@ rows have a ledger row each.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -106,6 +107,18 @@ def quality_ledger(
     return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
 
 
+def store_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Evaluate every rule once and keep the ledger under ``path``, beside what each
+    rule of each policy costs.  Returns the stored ledger, so that verdicts and later
+    policies never touch the texts again."""
+    spark, ledger = docs.sparkSession, quality_ledger(docs)
+    ledger.write.parquet(f"{path}/ledger")
+    stored = spark.read.schema(ledger.schema).parquet(f"{path}/ledger")
+    costs = [ablations(stored, p).select(F.lit(p).alias("policy"), "*") for p in POLICIES]
+    functools.reduce(DataFrame.unionByName, costs).coalesce(1).write.parquet(f"{path}/ablations")
+    return stored
+
+
 def fails(policy: str) -> Column:
     """Whether a ledger row fails any rule of a policy."""
     return F.col("failures").bitwiseAND(F.lit(mask(POLICIES[policy]))) != 0

@@ -11,7 +11,7 @@ from emberlake.llm.decontamination import find_leaks
 from emberlake.llm.divergence import source_divergence
 from emberlake.llm.lm_scoring import score_fluency, train_language_model
 from emberlake.llm.packing import pack_documents
-from emberlake.llm.quality_ledger import fails, quality_ledger
+from emberlake.llm.quality_ledger import fails, store_ledger
 from emberlake.llm.sharding import assign_shards
 from emberlake.llm.simhash_dedup import near_duplicate_groups
 from emberlake.llm.substring_dedup import remove_repeated_passages
@@ -66,8 +66,9 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measurements, failed rules and verdict of each document."""
-    ledger = quality_ledger(read_table(spark, tables_dir, "documents"))
+    """Measurements, failed rules and verdict of each document, read from the ledger
+    that this run stores."""
+    ledger = store_ledger(read_table(spark, tables_dir, "documents"), run_folder(spark, "quality-ledger"))
     return ledger.select(
         "doc_id",
         "n_words",

@@ -1,4 +1,4 @@
-from emberlake.llm.quality_ledger import BASE, MEASURES, POLICIES, RULES, ablations, fails, mask, quality_ledger
+from emberlake.llm.quality_ledger import BASE, MEASURES, POLICIES, RULES, ablations, fails, mask, quality_ledger, store_ledger
 
 SCHEMA = "doc_id long, text string"
 
@@ -35,3 +35,14 @@ def test_policies_and_ablations(spark):
     assert costs["too_few_words"] == (2, 2) and costs["many_symbols"] == (1, 1) and costs["repeated_windows"] == (0, 0)
     assert set(BASE) <= set(POLICIES["v1"]) <= set(POLICIES["v2"]) <= set(RULES)
     assert quality_ledger(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_stored_ledger_holds_every_row_and_the_cost_of_each_policy(spark, tmp_path):
+    rows = [(1, " ".join(f"word{i}" for i in range(30))), (2, "short"), (2, "short"), (3, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    stored = store_ledger(docs, str(tmp_path / "some"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, quality_ledger(docs).collect()))
+    costs = spark.read.parquet(str(tmp_path / "some/ablations")).collect()
+    assert {(r.policy, r.rule) for r in costs} == {(p, r) for p, rules in POLICIES.items() for r in rules}
+    assert {r.failing for r in costs if r.rule == "too_few_words"} == {3}
+    assert store_ledger(docs.limit(0), str(tmp_path / "none")).count() == 0
