@@ -122,6 +122,12 @@ def kpi_items(kpis: DataFrame, worker: str = "batch", pk: str = "metrics") -> Da
     )
 
 
+def item_day(sk: str = "sk") -> Column:
+    """The day named in a sort key; items of equal keys share it."""
+    day = F.regexp_extract(sk, r"#(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(day != "", day).otherwise(F.lit("undated"))
+
+
 def upsert_items(store: DataFrame | None, items: DataFrame) -> DataFrame:
     """Metric store after writing ``items``: equal (pk, sk) are replaced."""
     if store is None:

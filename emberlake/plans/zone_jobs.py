@@ -445,15 +445,33 @@ def hourly_ingest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "kpis")
     kpis.write.parquet(f"{root}/kpis")
     stored = spark.read.parquet(f"{root}/kpis")
-    M.kpi_items(stored).write.parquet(f"{root}/metric_store")
+    store_metric_items(spark, M.kpi_items(stored), f"{root}/metric_store")
     return stored
 
 
-def kpi_metric_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly KPIs as items of a new metric store, unique by (pk, sk)."""
-    root = run_folder(spark, "kpi-items")
-    M.upsert_items(None, M.kpi_items(M.hourly_ingest_kpis(_log(spark, tables_dir)))).write.parquet(f"{root}/items")
-    return spark.read.parquet(f"{root}/items").select(*M.METRIC_ITEM_COLUMNS)
+METRIC_STORE_SCHEMA = "pk string, sk string, value double, timestamp string, unit string, day string"
+
+
+def store_metric_items(spark: SparkSession, items: DataFrame, path: str) -> DataFrame:
+    """Write items, unique by (pk, sk), into the metric store under ``path``, where
+    they replace those of equal keys.  The store is partitioned by day, and only the
+    days of ``items`` are read and written again.  Returns the whole store."""
+    items = items.select(*M.METRIC_ITEM_COLUMNS, M.item_day().alias("day"))
+    store = read_parquet_if_exists(spark, path, METRIC_STORE_SCHEMA)
+    if store is not None:
+        shared_root(spark)
+        items = items.checkpoint()
+        days = [r.day for r in items.select("day").distinct().collect()]
+        items = M.upsert_items(store.filter(F.col("day").isin(days)), items).checkpoint()  # the store changes below
+    write_partitioned(items, path, ["day"])
+    spark.catalog.refreshByPath(path)
+    return spark.read.schema(METRIC_STORE_SCHEMA).parquet(path).select(*M.METRIC_ITEM_COLUMNS)
+
+
+def kpi_metric_items(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Hourly KPIs as items of the metric store at ``store``, or of a new one."""
+    items = M.kpi_items(M.hourly_ingest_kpis(_log(spark, tables_dir)))
+    return store_metric_items(spark, items, store or run_folder(spark, "kpi-items"))
 
 
 ENVELOPE_SCHEMA = (

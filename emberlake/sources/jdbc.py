@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from emberlake.operators.relational import cursor_high, increment
+from emberlake.session import shared_root
 
 CURSOR_SCHEMA = StructType(
     [
@@ -129,14 +130,50 @@ def poll_and_publish(
     converted go to ``dead_letter_path`` instead of the topic.  Returns the
     rows published.
     """
-    stored, poll = store.load(source_name)
-    start = after if after is not None else stored
+    start = after if after is not None else store.load(source_name)[0]
     rows, high = poll_increment(source, start, cursor, lookback_seconds)
+    return publish_increment(rows, high, store, source_name, sink_path, topic, key, dead_letter_path)
+
+
+def poll_database_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    store: CursorStore,
+    source_name: str,
+    sink_path: str,
+    topic: str,
+    key: str,
+    cursor: str = "updated_at",
+    lookback_seconds: int = 0,
+    num_partitions: int = 8,
+    properties: dict | None = None,
+    dead_letter_path: str | None = None,
+) -> DataFrame | None:
+    """One poll of a database table, as ``poll_and_publish`` does it: what changed
+    since the stored cursor is read once, in parallel ranges.  Returns the rows
+    published, or None where the table has no cursor value yet."""
+    after, _ = store.load(source_name)
+    if after is not None:
+        after -= dt.timedelta(seconds=lookback_seconds)
+    greatest = f"(SELECT max({cursor}) AS high FROM {table}) AS bounds"
+    high = spark.read.jdbc(url, greatest, properties=dict(properties or {})).first()[0]
+    if high is None:
+        return None
+    shared_root(spark)
+    rows = read_jdbc_range(spark, url, table, cursor, after, high, num_partitions, properties).checkpoint()
+    return publish_increment(rows, high, store, source_name, sink_path, topic, key, dead_letter_path)
+
+
+def publish_increment(
+    rows: DataFrame, high, store: CursorStore, source_name: str, sink_path: str, topic: str, key: str, dead_letter_path: str | None
+) -> DataFrame:
+    """Publish the rows of a poll and then save its cursor; returns the rows published."""
     bad = F.col(key).isNull()
     if dead_letter_path:
         rows.filter(bad).withColumn("error_code", F.lit("conversion_error")).write.mode("append").parquet(dead_letter_path)
     good = rows.filter(~bad)
     publish_rows(good, sink_path, topic, key)
     if high is not None:
-        store.save(source_name, poll + 1, high)
+        store.save(source_name, store.load(source_name)[1] + 1, high)
     return good
