@@ -30,7 +30,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +43,12 @@ from emberlake.session import run_folder
 
 CLASSES = 256
 ENDINGS = 64  #: classes shared by words outside the vocabulary
-GROUP = 16  #: classes that are chosen among at once
+GROUP = 16  #: classes that are chosen among at once; there are as many groups
 SIDE = 2  #: words seen on each side
 PLACES = [p for p in range(2 * SIDE + 1) if p != SIDE]
 EDGE = CLASSES  #: stands before the first and after the last word
 BATCH = 2048  #: words of a training step
+ONES = np.ones(GROUP, np.float32)  #: a product with them sums short rows fastest
 UNSEEN = 0.5  #: how often a word that was never met counts as met
 
 
@@ -108,7 +109,7 @@ class Network:
         hidden, found = self.hidden(context).take(order, axis=0), np.zeros(len(target), np.float32)
         for rows, columns, chosen in steps:
             p = self.weigh(hidden[rows], columns)
-            found[rows] += np.log(p[np.arange(len(p)), chosen] / p.sum(1))
+            found[rows] += np.log(p.take(np.arange(len(p)) * GROUP + chosen) / (p @ ONES))
         back = np.empty_like(found)
         back[order] = found
         return back
@@ -122,11 +123,11 @@ class Network:
         for rows, columns, chosen in steps:
             h = hidden[rows]
             p = self.weigh(h, columns)
-            p /= p.sum(1, keepdims=True)
-            p[np.arange(len(p)), chosen] -= 1
+            p /= (p @ ONES)[:, None]
+            p.reshape(-1)[np.arange(len(p)) * GROUP + chosen] -= 1
             back[rows] += p @ self.out[:, columns].T
             out[:, columns] = h.T @ p
-            bias[columns] = p.sum(0)
+            bias[columns] = np.ones(len(p), np.float32) @ p
         back *= 1 - hidden * hidden
         seen = np.zeros_like(self.seen)
         for i in range(len(PLACES)):
@@ -176,6 +177,17 @@ def _keys(words: Iterable[str]) -> np.ndarray:
     return Texts(pa.RecordBatch.from_arrays([pa.array([" ".join(words)])], ["text"]), "text").word_hashes().view(np.int64)
 
 
+class Keys(dict):
+    """Word -> its key; each word is hashed once as long as it is held."""
+
+    def of(self, words: list[str], most_held: int = 300_000) -> np.ndarray:
+        if len(self) > most_held:
+            self.clear()
+        if new := set(words).difference(self):
+            self.update(zip(new, _keys(new).tolist()))
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
 def _positions(split: list[list[str]], classes: Classes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Neighbours and class of every word, and the word count per text."""
     counts = np.array([len(w) for w in split], np.int64)
@@ -266,7 +278,7 @@ def score_fluency(docs: DataFrame, network: Network, vocabulary: Vocabulary) ->
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text as if the corpus had none of its words in shared classes,
         followed by those words, which the table of counts then makes likelier."""
-        classes, row = Classes(frequent), TaskContext.get().partitionId() << 40
+        classes, keys, row = Classes(frequent), Keys(), TaskContext.get().partitionId() << 40
         for batch in slices(batches, "text"):
             split = _split(batch.column("text"))
             context, target, counts = _positions(split, classes)
@@ -282,9 +294,9 @@ def score_fluency(docs: DataFrame, network: Network, vocabulary: Vocabulary) ->
             columns = [rows, mix(rows.view(np.uint64)).view(np.int64), np.zeros(len(rows), np.int64)]
             columns = [*map(pa.array, columns), batch.column("doc_id"), pa.array(counts), pa.array(sums[ends] - sums[ends - counts])]
             yield pa.RecordBatch.from_arrays(columns, names)
-            rare = np.flatnonzero(target >= CLASSES - ENDINGS)
-            if len(rare):
-                key, owner = _keys(w for words in split for w in words)[rare], np.repeat(rows, counts)[rare]
+            rare = target >= CLASSES - ENDINGS
+            if rare.any():
+                key, owner = keys.of(list(compress(chain.from_iterable(split), rare.tolist()))), np.repeat(rows, counts)[rare]
                 order = np.argsort(pair := key ^ mix(owner.view(np.uint64)).view(np.int64))
                 key, owner, pair = key[order], owner[order], pair[order]
                 first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
