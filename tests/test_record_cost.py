@@ -23,3 +23,8 @@ def test_batches_of_one_file_are_dealt_out_before_parsing(spark, tmp_path, monke
     )
     assert batch_jobs.ingest_run(spark, batches, str(tmp_path), "run").first().failure_count == 1
     assert "RepartitionByExpression" in parsed[0]._jdf.queryExecution().logical().toString()
+
+
+def test_no_method_is_too_long_for_the_jvm_to_compile(spark):
+    prepare_session(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
