@@ -28,3 +28,19 @@ def test_batches_of_one_file_are_dealt_out_before_parsing(spark, tmp_path, monke
 def test_no_method_is_too_long_for_the_jvm_to_compile(spark):
     prepare_session(spark)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_times_are_read_with_one_pattern(spark):
+    times = {
+        "2025-01-01T10:00:00Z": "2025-01-01 10:00:00",
+        "2025-01-01t10:00:00.5z": "2025-01-01 10:00:00.5",
+        "2025-01-01T10:00:00+23:30": "2024-12-31 10:30:00",
+        "2025-01-01T10:00:00-05:30": "2025-01-01 15:30:00",
+        "2025-02-30T10:00:00Z": None,
+        "2025-01-01T10:00:00": None,
+        "Z": None,
+    }
+    instant = E.utc_instant(F.col("t"))
+    found = spark.createDataFrame([(t,) for t in times], "t string").select("t", instant.cast("string")).collect()
+    assert {t: at for t, at in found} == times
+    assert "regexp" not in str(instant).lower()
