@@ -44,3 +44,17 @@ def test_times_are_read_with_one_pattern(spark):
     found = spark.createDataFrame([(t,) for t in times], "t string").select("t", instant.cast("string")).collect()
     assert {t: at for t, at in found} == times
     assert "regexp" not in str(instant).lower()
+
+
+def test_flat_payloads_are_parsed_once(spark):
+    texts = {
+        '{"payload":{"a":1.50,"b":true,"c":null,"d":"x 1"}}': {"a": "1.50", "b": "true", "c": None, "d": "x 1"},
+        '{"payload":{"a":{"b":1.50},"n":2.0}}': {"a": '{"b":1.5}', "n": "2.0"},
+        '{"payload":{"a":"{[","n":1e3}}': {"a": "{[", "n": "1e3"},
+        '{"payload":{}}': {},
+        '{"payload":3,"x":{"a":1}}': None,
+    }
+    payload = E.payload_text_map(F.col("t"))
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", payload).collect()
+    assert {t: fields for t, fields in found} == texts
+    assert "transform_values" in str(payload)
