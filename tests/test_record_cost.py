@@ -58,3 +58,9 @@ def test_flat_payloads_are_parsed_once(spark):
     found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", payload).collect()
     assert {t: fields for t, fields in found} == texts
     assert "transform_values" in str(payload)
+
+
+def test_columns_that_follow_from_others_are_added_after_the_shuffle(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, day string")
+    write_partitioned(rows, str(tmp_path), ["day"], finish=lambda dealt: dealt.withColumn("double", F.col("n") * 2))
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path)).select("day", "n", "double").collect())) == [("a", 1, 2), ("b", 2, 4)]
