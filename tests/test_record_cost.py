@@ -64,3 +64,18 @@ def test_columns_that_follow_from_others_are_added_after_the_shuffle(spark, tmp_
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, day string")
     write_partitioned(rows, str(tmp_path), ["day"], finish=lambda dealt: dealt.withColumn("double", F.col("n") * 2))
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path)).select("day", "n", "double").collect())) == [("a", 1, 2), ("b", 2, 4)]
+
+
+def test_bronze_is_shuffled_without_its_payload_maps(spark, tmp_path, monkeypatch):
+    shuffled = []
+    write = zone_jobs.write_partitioned
+    monkeypatch.setattr(zone_jobs, "write_partitioned", lambda rows, *a, **k: shuffled.append(rows.columns) or write(rows, *a, **k))
+    value = b'{"event_id":"e","event_type":"x","occurred_at":"2025-01-01T00:00:00Z","payload":{"a":1.50}}'
+    log = spark.createDataFrame(
+        [("t", 0, 1, None, bytearray(value), dt.datetime(2025, 1, 1))] * 2,
+        "topic string, partition int, offset long, key binary, value binary, log_time timestamp",
+    )
+    prepare_session(spark)
+    paths = zone_jobs.build_zones(spark, log, str(tmp_path), zones=("bronze",))
+    assert [r.payload for r in spark.read.parquet(paths["bronze"]).collect()] == [{"a": "1.50"}]
+    assert "payload" not in shuffled[0]
