@@ -15,6 +15,7 @@ import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 UNITS_AT_ONCE = 500
+LONGEST_OPENING = 50  # characters
 
 
 def default_tokenizer() -> str:
@@ -39,10 +40,19 @@ class Encoder:
         self.opens = opens
         self.most_cached = most_cached
         self.known: dict[str, bytes | None] = {}
+        self.openings: dict[str, bytes] = {}  # ids of words that texts start with
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _opening(self, word: str) -> bytes:
+        ids = self.openings.get(word)
+        if ids is None:
+            ids = self._whole(word)
+            if len(word) <= LONGEST_OPENING and len(self.openings) < self.most_cached // 10:
+                self.openings[word] = ids
+        return ids
+
     def _learn(self, words: list[str]) -> None:
         """Ids of words that follow a blank; None for those whose ids may depend
         on what stands before them."""
@@ -74,7 +84,7 @@ class Encoder:
         out = []
         for text, words in zip(texts, split):
             rest = [self.known[w] for w in words[1:]]
-            out.append(self._whole(text or "") if None in rest else self._whole(words[0]) + b"".join(rest))
+            out.append(self._whole(text or "") if None in rest else self._opening(words[0]) + b"".join(rest))
         return out
 
 
