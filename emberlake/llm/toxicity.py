@@ -115,16 +115,49 @@ class Triples:
         """Per word the sum of its triples' values in ``table``."""
         return self._by_word(lambda part: self.weight[part] * table[self.cell[part]])
 
-    def rows(self, chosen: np.ndarray) -> np.ndarray:
-        """Dense triple vectors of a few words."""
-        place = np.full(self.n, -1)
-        place[chosen] = np.arange(len(chosen))
-        own = place[self.word] >= 0
-        out = np.zeros((len(chosen), TABLE), np.float32)
-        np.add.at(out, (place[self.word[own]], self.cell[own]), self.weight[own])
+    def rows(self, chosen: np.ndarray, cells: np.ndarray | None = None) -> np.ndarray:
+        """Dense triple vectors of a few words, with a column for each of ``cells``."""
+        cells = np.arange(TABLE) if cells is None else cells
+        place, column = np.full(self.n, -1), np.full(TABLE, -1)
+        place[chosen], column[cells] = np.arange(len(chosen)), np.arange(len(cells))
+        own = (place[self.word] >= 0) & (column[self.cell] >= 0)
+        out = np.zeros((len(chosen), len(cells)), np.float32)
+        np.add.at(out, (place[self.word[own]], column[self.cell[own]]), self.weight[own])
         return out
 
 
+class Vocabulary:
+    """Many words.  Their triples take far more memory than the words do, so they are
+    made for ``step`` words at a time, each time they are needed."""
+
+    def __init__(self, words: list[str], step: int = 10_000):
+        self.words, self.step = words, step
+
+    def _parts(self) -> Iterator[tuple[slice, Triples]]:
+        for at in range(0, len(self.words), self.step):
+            part = slice(at, at + self.step)
+            yield part, Triples(self.words[part])
+
+    def by_cell(self, per_word: np.ndarray) -> np.ndarray:
+        """Per cell the sum of each row of ``per_word`` over the words that hold it."""
+        total = np.zeros((len(per_word), TABLE))
+        for part, triples in self._parts():
+            total += [triples.by_cell(values[part]) for values in per_word]
+        return total
+
+    def dot(self, table: np.ndarray) -> np.ndarray:
+        """Per word the sum of its triples' values in ``table``."""
+        return np.concatenate([triples.dot(table) for _, triples in self._parts()])
+
+    def cells(self, chosen: np.ndarray) -> np.ndarray:
+        """The cells that a few words hold."""
+        return np.unique(Triples([self.words[i] for i in chosen]).cell)
+
+    def rows(self, chosen: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Dense triple vectors of a few words, with a column for each of ``cells``."""
+        return Triples([self.words[i] for i in chosen]).rows(np.arange(len(chosen)), cells)
+
+
 def _tokens(text: str | None) -> list[str]:
     """Lower-cased words without punctuation, and the marks that end sentences."""
     return TOKEN.findall((text or "").lower()) + ["."]
@@ -227,7 +260,8 @@ def _seen(doc: np.ndarray, item: np.ndarray, label: np.ndarray) -> tuple[np.ndar
 def _learn_phrases(texts: list[str], label: np.ndarray) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
     """Phrases of ordinary words that mark toxic documents: the numbers of their
     words, their sorted keys, and their margins."""
-    sizes, split = np.bincount(label, minlength=2), [_tokens(t) for t in texts]
+    sizes, same = np.bincount(label, minlength=2), {}
+    split = [[same.setdefault(w, w) for w in _tokens(t)] for t in texts]  # one string a word, not one a place
     index: dict[str, int] = {}
     word = np.array([index.setdefault(w, len(index)) for t in split for w in t], np.int64)
     _, seen = _seen(np.repeat(np.arange(len(split)), [len(t) for t in split]), word, label)
@@ -236,9 +270,14 @@ def _learn_phrases(texts: list[str], label: np.ndarray) -> tuple[dict[str, int],
     names = [w for w, u in zip(index, usual) if u and (w[0].isalnum() or w[0] == "_")]
     number = {w: i + 1 for i, w in enumerate(names)}
     held = Phrases(split, number)
-    counted = [_seen(*held.found(*gaps), label) for gaps in GAPS]
-    enough = np.log(10 * max(1, sum(len(k) for k, _ in counted)))
-    keys = np.unique(np.concatenate([k[_surprise(n, sizes) > enough] for k, n in counted]))
+    n_keys, counted = 0, []
+    for gaps in GAPS:
+        keys, seen = _seen(*held.found(*gaps), label)
+        surprise = _surprise(seen, sizes)
+        n_keys += len(keys)
+        counted.append((keys[surprise > 0], surprise[surprise > 0]))
+    enough = np.log(10 * max(1, n_keys))
+    keys = np.unique(np.concatenate([k[x > enough] for k, x in counted]))
     # Scoring finds a phrase whatever its gaps, so what counts is who holds it with any.
     found = [(doc[known], key[known]) for doc, key in (held.found(*g) for g in GAPS) for known in [np.isin(key, keys)]]
     keys, seen = _seen(*map(np.concatenate, zip(*found)), label)
@@ -248,13 +287,16 @@ def _learn_phrases(texts: list[str], label: np.ndarray) -> tuple[dict[str, int],
 
 
 def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int = 4) -> Machine:
-    """Train on labelled texts.  A quarter of them only calibrates."""
+    """Train on labelled texts.  A quarter of them only calibrates.
+
+    This runs in the calling process, beside Spark's driver, so besides the texts and
+    their words it holds little at a time."""
     label = np.array(toxic, np.int64)
     if len(set(toxic)) < 2:
         return Machine(np.zeros(TABLE, np.float32), 0.0, -99.0)
     index: dict[str, int] = {}
     docs = [np.array([index.setdefault(w, len(index)) for w in set(words_of(t))] or [index.setdefault("", len(index))]) for t in texts]
-    triples = Triples(list(index))
+    vocabulary = Vocabulary(list(index))
     doc = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
     word = np.concatenate(docs)
     first = np.concatenate([[0], np.cumsum([len(d) for d in docs])[:-1]])
@@ -264,9 +306,9 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
     seen = np.zeros((2, len(index)))
     for y in (0, 1):
         seen[y] = np.bincount(word[(label[doc] == y) & fitted[doc]], minlength=len(index))
-    odds = [triples.by_cell(seen[y]) / max(1, (label[fitted] == y).sum()) for y in (0, 1)]
+    odds = [held / max(1, (label[fitted] == y).sum()) for y, held in enumerate(vocabulary.by_cell(seen))]
     smooth = 1 / max(1, (label[fitted] == 1).sum())
-    margin = triples.dot(np.log((odds[1] + smooth) / (odds[0] + smooth)).astype(np.float32))
+    margin = vocabulary.dot(np.log((odds[1] + smooth) / (odds[0] + smooth)).astype(np.float32))
     margin += 3 * np.log1p(seen[1])
     surprise = _surprise(seen, np.bincount(label[fitted], minlength=2))
     clean = (seen[0] > 0) & (surprise < np.log(10 * len(index)))  # chance makes no such word among all
@@ -286,24 +328,26 @@ def fit(texts: list[str], toxic: list[int], landmarks: int = 256, rounds: int =
         if not len(good):
             break
         marks = np.concatenate([good[:: max(1, -(-len(good) // (landmarks // 2)))], hard[:: max(1, -(-len(hard) // (landmarks // 2)))]])
-        rows = triples.rows(marks)
+        cells = vocabulary.cells(marks)  # others add nothing to a similarity
+        rows = vocabulary.rows(marks, cells)
         values, vectors = np.linalg.eigh((rows @ rows.T).astype(np.float64))
         whiten = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
         basis = whiten.T.astype(np.float32) @ rows  # a triple vector per Nyström feature
-        del rows
         examples = np.concatenate([good, hard])
         z = np.empty((len(examples), len(basis)))
-        for at in range(0, len(examples), 64):
-            z[at : at + 64] = triples.rows(examples[at : at + 64]) @ basis.T
+        for at in range(0, len(examples), 256):
+            z[at : at + 256] = vocabulary.rows(examples[at : at + 256], cells) @ basis.T
         y = np.where(np.arange(len(examples)) < len(good), 1.0, -1.0)
         z = np.concatenate([z, np.ones((len(z), 1))], 1)
         # Not every toxic document has an insult the kernel can tell from
         # harmless words, so an example counts by the documents that hold it.
         u = _support_vector(z, y, np.where(y > 0, np.minimum(seen[1][examples], 10), 5.0))
-        table = (u[:-1] @ basis).astype(np.float32)
-        margin = triples.dot(table)
+        table = np.zeros(TABLE, np.float32)
+        table[cells] = u[:-1] @ basis
+        margin = vocabulary.dot(table)
     machine = Machine(table, 0.0, 0.0, *_learn_phrases([t for t, f in zip(texts, fitted) if f], label[fitted]))
-    worst = np.maximum(np.maximum.reduceat(triples.dot(table)[word], first), machine.worst_phrase(texts))
+    phrase = np.concatenate([machine.worst_phrase(texts[at : at + 100]) for at in range(0, len(texts), 100)])
+    worst = np.maximum(np.maximum.reduceat(vocabulary.dot(table)[word], first), phrase)
     held = ~fitted if len(set(label[~fitted])) == 2 else fitted
     machine.slope, machine.offset = _logistic(worst[held], label[held])
     return machine
