@@ -184,7 +184,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int):
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", keep=folded_encoder):
             rows = []
             encoded = folded_encoder(tokenizer).encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):

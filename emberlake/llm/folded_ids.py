@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from emberlake.llm.words import kept_by_worker
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 UNITS_AT_ONCE = 500
@@ -82,7 +83,7 @@ class FoldedEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def folded_encoder(path: str) -> FoldedEncoder:
     """This process's encoder; later tasks of a worker find its units known."""
     return FoldedEncoder(path)

@@ -32,7 +32,7 @@ def _pieces(tokenizer: str, end_id: int, capacity: int, with_ids: bool):
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", keep=encoder):
             rows, ids = [], []
             encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), encoded):

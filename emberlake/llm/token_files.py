@@ -73,7 +73,7 @@ def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         first, held, doc_ids, data = 0, 0, [], []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", keep=encoder):
             encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 doc_ids.append(doc_id)

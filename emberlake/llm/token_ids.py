@@ -9,10 +9,11 @@ use of blanks go through the tokenizer whole, so the ids are always its own.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 
+from emberlake.llm.words import kept_by_worker
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 UNITS_AT_ONCE = 500
 LONGEST_OPENING = 50  # characters
@@ -88,7 +89,7 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def encoder(path: str) -> Encoder:
     """This process's encoder; later tasks of a worker find its words known."""
     return Encoder(path)

@@ -8,7 +8,7 @@ sequences hash alike wherever they stand.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +22,8 @@ _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
+_KEPT: list[Callable] = []  # what kept_by_worker made
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
@@ -102,9 +104,27 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def kept_by_worker(make: Callable) -> Callable:
+    """``make``, with its last value kept for later tasks of a Python worker.
+
+    Spark hands its workers on from job to job, so a large value would take memory
+    beside all work that follows.  ``slices`` drops it where it isn't asked for."""
+    kept = lru_cache(maxsize=1)(make)
+    _KEPT.append(kept)
+    return kept
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 1 << 20, keep: Callable | None = None
+) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most_bytes`` of text, so that work
-    arrays stay small; a longer text has a slice of its own."""
+    arrays stay small; a longer text has a slice of its own.  Of what earlier tasks
+    left in this worker (``kept_by_worker``) only the value of ``keep`` stays."""
+    for kept in _KEPT:
+        if kept is not keep:
+            kept.cache_clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()  # else what is free stays with this process
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0

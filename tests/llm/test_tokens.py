@@ -2,14 +2,16 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from emberlake.llm.packing import first_fit_decreasing, pack_documents
+from emberlake.llm.packing import _pieces, first_fit_decreasing, pack_documents
+from emberlake.llm.simhash_dedup import _fingerprints
 from emberlake.llm.token_files import BLOCK_IDS, from_planes, read_token_index, to_planes, write_token_files
-from emberlake.llm.token_ids import Encoder, default_tokenizer
+from emberlake.llm.token_ids import Encoder, default_tokenizer, encoder
 
 SCHEMA = "doc_id long, text string"
 PIECES = st.sampled_from(["word", "Über", "don't", "'s", " ", "  ", "\n", "\t", " ", " ", "123", "...", "<|endoftext|>",
@@ -52,6 +54,19 @@ def test_first_fit_decreasing_equals_a_plain_search(rng):
     assert {i: (s, o) for i, (s, o) in enumerate(zip(sequence.tolist(), offset.tolist()))} == want
 
 
+def test_words_stay_known_until_a_worker_gets_other_work():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["some words to encode"]})
+
+    def pack():
+        list(_pieces(default_tokenizer(), 1, 2048, False)([batch]))
+        return encoder(default_tokenizer())
+
+    first = pack()
+    assert "words" in first.known and pack() is first
+    list(_fingerprints(4)([batch]))
+    assert encoder.cache_info().currsize == 0
+
+
 def test_packing_places_every_id_once(spark, rng, vocabulary, plain):
     rows = corpus(rng, vocabulary)
     df = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA + ", length string").repartition(4)
