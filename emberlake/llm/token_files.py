@@ -33,6 +33,7 @@ from emberlake.llm.words import slices
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 ID_BYTES = 4
+SLICE_BYTES = 4 << 20  # of text encoded at once; a word is looked up once in each
 CHUNK = (
     "part int, first_id long, n_ids long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>"
 )
@@ -73,7 +74,7 @@ def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         first, held, doc_ids, data = 0, 0, [], []
-        for batch in slices(batches, "text", keep=encoder):
+        for batch in slices(batches, "text", SLICE_BYTES, keep=encoder):
             encoded = encoder(tokenizer).encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 doc_ids.append(doc_id)

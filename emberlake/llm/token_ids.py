@@ -1,23 +1,34 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit integers.
 
 The tokenizer is a ``tokenizers`` file with byte-level pre-tokenization, which
-never merges across a single blank between two words.  Ids of such words are
-therefore computed once per task and looked up afterwards; texts with any other
-use of blanks go through the tokenizer whole, so the ids are always its own.
+never merges across a single blank between two words, nor between the units that it
+cuts words into: runs of letters, of digits and of other signs, and short endings
+after an apostrophe.  The tokenizer therefore sees each unit once per task, and its ids
+are looked up afterwards.  Words of Latin letters and common signs are cut here; others
+go through the tokenizer as words.  Texts with any other use of blanks go through it
+whole, so the ids are always its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import struct
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from emberlake.llm.words import kept_by_worker
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-UNITS_AT_ONCE = 500
 LONGEST_OPENING = 50  # characters
 
+_LETTERS, _DIGITS, _BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\t-\r "
+# Characters whose class is beyond doubt, the unit that follows a blank, and later ones.
+PLAIN = re.compile("[\0-\x7f¡-¬®-ÿ‐-‧]+")
+FIRST_UNIT = re.compile(f"[{_LETTERS}]+|[{_DIGITS}]+|[^{_BLANKS}{_LETTERS}{_DIGITS}]+")
+UNITS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|{FIRST_UNIT.pattern}|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
+
 
 def default_tokenizer() -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -25,67 +36,81 @@ def default_tokenizer() -> str:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
     def __init__(self, path: str, most_cached: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = added
-        opens = np.zeros(self.tokenizer.get_vocab_size() + len(added), bool)
-        opens[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith("Ġ")]] = True
-        self.opens = opens
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        cuts = self.tokenizer.pre_tokenizer
+        self.cuts_units = (
+            isinstance(cuts, pre_tokenizers.ByteLevel) and cuts.use_regex and not cuts.add_prefix_space
+            and self.tokenizer.normalizer is None
+        )
+        # A unit that is cut already needs only the merges; they work on characters that stand for bytes.
+        self.merge = self.tokenizer.model.tokenize
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.bytes_of = {ord(c): spell(c)[0][0] for c in map(chr, range(0x2028)) if PLAIN.fullmatch(c)}
         self.most_cached = most_cached
-        self.known: dict[str, bytes | None] = {}
-        self.openings: dict[str, bytes] = {}  # ids of words that texts start with
+        self.known: dict[str, bytes] = {}  # ids of words that follow a blank
+        self.joined: dict[str, bytes] = {}  # ids of units that don't, and of words that texts start with
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _unit(self, unit: str) -> bytes:
+        return _packed([t.id for t in self.merge(unit.translate(self.bytes_of))])
+
     def _opening(self, word: str) -> bytes:
-        ids = self.openings.get(word)
+        ids = self.joined.get(word)
         if ids is None:
             ids = self._whole(word)
-            if len(word) <= LONGEST_OPENING and len(self.openings) < self.most_cached // 10:
-                self.openings[word] = ids
+            if len(word) <= LONGEST_OPENING:
+                self.joined[word] = ids
         return ids
 
-    def _learn(self, words: list[str]) -> None:
-        """Ids of words that follow a blank; None for those whose ids may depend
-        on what stands before them."""
-        plain = []
-        for w in words:
-            if not w or w[0].isspace() or any(t in w for t in self.added):
-                self.known[w] = None
-            elif w[-1].isspace():
-                self.known[w] = self._whole(" " + w)
-            else:
-                plain.append(w)
-        groups = [plain[i : i + UNITS_AT_ONCE] for i in range(0, len(plain), UNITS_AT_ONCE)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            at = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            if len(at) == len(group) + 1:
-                self.known.update(zip(group, (data[a:b] for a, b in zip(at, at[1:]))))
-            else:
-                self.known.update((w, self._whole(" " + w)) for w in group)
+    def _after_blank(self, word: str) -> bytes | None:
+        """Ids of a word that follows a blank; None if they may depend on what
+        stands before it."""
+        if not word or word[0].isspace():
+            return None
+        if not self.cuts_units or not (word.isascii() or PLAIN.fullmatch(word)):
+            ids = self._whole(" " + word)
+        else:
+            first = FIRST_UNIT.match(word)[0]
+            ids = self.known.get(first)
+            if ids is None:
+                ids = self.known[first] = self._unit(" " + first)
+            if len(first) == len(word):
+                return ids
+            for unit in UNITS.findall(word, len(first)):
+                if unit not in self.joined:
+                    self.joined[unit] = self._unit(unit)
+                ids += self.joined[unit]
+        self.known[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").split(" ") for t in texts]
-        new = set().union(*(s[1:] for s in split)).difference(self.known)
-        if len(self.known) + len(new) > self.most_cached:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) + len(self.joined) > self.most_cached:
             self.known.clear()
-            new = set().union(*(s[1:] for s in split))
-        self._learn(list(new))
+            self.joined.clear()
+        texts = [t or "" for t in texts]
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [self.known.get(w) or self._after_blank(w) for w in distinct]
+        unsure = None in ids
+        which, at = words.indices.to_numpy().tolist(), split.offsets.to_numpy().tolist()
         out = []
-        for text, words in zip(texts, split):
-            rest = [self.known[w] for w in words[1:]]
-            out.append(self._whole(text or "") if None in rest else self._opening(words[0]) + b"".join(rest))
+        for text, a, b in zip(texts, at, at[1:]):
+            rest = [ids[i] for i in which[a + 1 : b]]
+            whole = unsure and None in rest or any(t in text for t in self.added)
+            out.append(self._whole(text) if whole else self._opening(text.partition(" ")[0]) + b"".join(rest))
         return out
 
 

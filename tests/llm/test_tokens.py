@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from emberlake.llm.packing import _pieces, first_fit_decreasing, pack_documents
 from emberlake.llm.simhash_dedup import _fingerprints
 from emberlake.llm.token_files import BLOCK_IDS, from_planes, read_token_index, to_planes, write_token_files
-from emberlake.llm.token_ids import Encoder, default_tokenizer, encoder
+from emberlake.llm.token_ids import PLAIN, Encoder, default_tokenizer, encoder
 
 SCHEMA = "doc_id long, text string"
 PIECES = st.sampled_from(["word", "Über", "don't", "'s", " ", "  ", "\n", "\t", " ", " ", "123", "...", "<|endoftext|>",
@@ -36,6 +36,25 @@ def test_ids_are_the_tokenizers_own(plain, texts):
     assert got == [plain(t) for t in texts]
 
 
+def test_plain_words_are_cut_where_the_tokenizer_cuts(plain):
+    signs = [c for c in map(chr, range(0x2100)) if PLAIN.fullmatch(c)]
+    texts = [f"a {x}{y}" for x in signs for y in signs]
+    endings = ("s", "t", "re", "ve", "m", "ll", "d", "S", "l")
+    beside = ("", "n", "4", "?", "'", "\n\n")
+    texts += [f"it {x}'{end}{y} on" for x in beside for end in endings for y in beside]
+    got = Encoder(default_tokenizer()).encode(texts)
+    assert [t for t, b in zip(texts, got) if np.frombuffer(b, "<u4").tolist() != plain(t)] == []
+
+
+def test_words_share_the_ids_of_their_units():
+    own, seen = Encoder(default_tokenizer()), []
+    merge = own.merge
+    own.merge = lambda unit: seen.append(unit) or merge(unit)
+    own.encode(["one thing, thing. thing", "one (thing) thing's thing,thing"])
+    own.encode(["one thing; thing"])
+    assert seen.count("Ġthing") == 1 and len(seen) == len(set(seen))
+
+
 def corpus(rng, vocabulary):
     rows = [(i, " ".join(rng.choices(vocabulary, k=rng.choice((1, 5, 40, 200))))) for i in range(150)]
     return rows + [(500, None), (501, ""), (7, "repeated id"), (502, "long text " * 3000)]
